@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,8 +49,22 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     if current:
         return current
     if not fallback:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        fallback = tempfile.mkdtemp(prefix="shelfbook-checkpoint-")
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise be recomputed or grow without bound
+    (request sets that are read several times, chained runs).  The copy
+    lives in the shared checkpoint folder, so a lost executor does not lose it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
