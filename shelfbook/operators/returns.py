@@ -8,11 +8,12 @@ opens an after-sales case.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfbook.functions.jsontext import json_object
 from shelfbook.functions.text import utrim
+from shelfbook.operators.common import default_warehouse_id
 
 EVENT_FIELDS = ["tracking_no", "order_no", "sku", "barcode", "product_name", "customer_name",
                 "quantity"]
@@ -100,3 +101,113 @@ SELECT 'AS' || r.tracking_no AS after_sale_no, r.id AS return_id, r.tracking_no,
        CASE WHEN r.item_id IS NOT NULL THEN 'inbounded' ELSE 'pending_match' END AS status
 FROM return_inbounds r LEFT JOIN sales_orders o ON o.order_no = r.order_no
 """
+
+
+# --------------------------------------------------------------------------- ingest
+
+def first_events(parsed: DataFrame, registry: DataFrame) -> DataFrame:
+    """The event that registers each new tracking number.
+
+    Among accepted events, the earliest by (received_at, body) per tracking
+    number wins; numbers already in ``registry`` register nothing.  One
+    partial aggregate per tracking number: a number pushed many times is
+    reduced before the shuffle.
+    """
+    accepted = parsed.filter(F.col("reject_reason").isNull())
+    order_key = F.struct("received_at", F.col("raw_payload").alias("body"))
+    fields = F.struct(*[c for c in parsed.columns if c != "reject_reason"])
+    winners = (accepted.groupBy("tracking_no")
+               .agg(F.min_by(fields, order_key).alias("w"))
+               .select("w.*"))
+    known = registry.select("tracking_no")
+    return winners.join(known, "tracking_no", "left_anti")
+
+
+def match_winners(winners: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Add item, warehouse and restock quantity to registering events."""
+    from shelfbook.operators.matching import resolve_finished_items
+
+    matched = resolve_finished_items(winners, products)
+    defaults = products.select(F.col("id").alias("item_id"), "default_warehouse_id",
+                               F.col("cost_price").alias("unit_cost"))
+    fb = F.broadcast(default_warehouse_id(warehouses))
+    return (winners.join(matched, ["sku", "barcode", "product_name"], "left")
+            .join(defaults, "item_id", "left").crossJoin(fb)
+            .withColumn("warehouse_id", F.when(F.col("item_id").isNotNull(), F.coalesce(
+                "default_warehouse_id", "fallback_warehouse_id")))
+            .withColumn("restock_quantity", F.when(F.col("item_id").isNotNull(),
+                                                   F.abs("quantity")))
+            .withColumn("outcome", F.when(F.col("item_id").isNotNull(), "matched_inbound")
+                        .otherwise("pending_match"))
+            .drop("default_warehouse_id", "fallback_warehouse_id"))
+
+
+def event_outcomes(parsed: DataFrame, winners: DataFrame) -> DataFrame:
+    """Outcome per event: rejected, duplicate, matched_inbound or pending_match."""
+    w = winners.select("tracking_no", F.col("received_at").alias("_wr"),
+                       F.col("raw_payload").alias("_wb"), "item_id", "warehouse_id",
+                       "restock_quantity", F.col("outcome").alias("_wo"))
+    joined = parsed.join(w, "tracking_no", "left")
+    is_winner = ((F.col("_wo").isNotNull()) & (F.col("received_at") == F.col("_wr"))
+                 & (F.col("raw_payload") == F.col("_wb")))
+    # exact repeats of the winning event: only one of them registers
+    rank = F.row_number().over(Window.partitionBy("tracking_no", "received_at", "raw_payload")
+                               .orderBy(F.lit(1)))
+    joined = joined.withColumn("_first_copy", F.when(is_winner, rank == 1).otherwise(False))
+    win = is_winner & F.col("_first_copy")
+    outcome = (F.when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
+               .when(win, F.col("_wo")).otherwise(F.lit("duplicate")))
+    return joined.select("received_at", "tracking_no", outcome.alias("outcome"),
+                         F.when(win, F.col("item_id")).alias("item_id"),
+                         F.when(win, F.col("warehouse_id")).alias("warehouse_id"),
+                         F.when(win, F.col("restock_quantity")).alias("restock_quantity"))
+
+
+def registered_rows(winners: DataFrame, returns: DataFrame, movements: DataFrame,
+                    sales_orders: DataFrame, as_of) -> dict[str, DataFrame]:
+    """New return, movement and after-sales rows for registering events.
+
+    Ids follow the events' arrival order above the stored maxima.
+    """
+    from shelfbook.operators.ids import add_base, with_positions
+    from shelfbook.operators.postings import movement_rows, ts
+
+    ordered = with_positions(winners, ["received_at", "raw_payload", "tracking_no"])
+    ordered = add_base(add_base(ordered, returns, "_base_ret"), movements, "_base_mv")
+    now = ts(as_of)
+    ordered = ordered.withColumn("return_id", F.col("_base_ret") + F.col("seq")).withColumn(
+        "movement_id", F.when(F.col("item_id").isNotNull(), F.col("_base_mv") + F.col("seq")))
+    new_returns = ordered.select(
+        F.col("return_id").alias("id"), "tracking_no", "order_no", "item_id",
+        F.col("product_name").alias("raw_product_name"), F.col("sku").alias("raw_sku"),
+        "customer_name", "quantity", F.col("outcome").alias("status"),
+        F.col("movement_id").alias("stock_movement_id"), "raw_payload",
+        now.alias("created_at"), now.alias("updated_at"))
+    restock = (ordered.filter(F.col("item_id").isNotNull())
+               .withColumn("movement_type", F.lit("return_in"))
+               .withColumn("quantity", F.col("restock_quantity"))
+               .withColumn("unit_cost", F.coalesce("unit_cost", F.lit(0).cast("decimal(18,6)"))))
+    new_mv = movement_rows(restock, F.col("movement_id"),
+                           F.concat(F.lit("SMRT-"), F.col("tracking_no")),
+                           F.lit("return_system"), F.col("tracking_no"),
+                           F.concat(F.lit("return inbound: "), F.col("order_no")), as_of,
+                           created_by="api")
+    cases = derive_after_sales(new_returns, sales_orders)
+    return {"return_inbounds": new_returns, "stock_movements": new_mv, "after_sales": cases}
+
+
+def ingest_returns(events: DataFrame, returns: DataFrame, products: DataFrame,
+                   warehouses: DataFrame, movements: DataFrame, sales_orders: DataFrame,
+                   as_of) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Register pushed returns once per tracking number, in one batch.
+
+    Returns ``(outcomes, tables)``: an outcome per event and the new rows of
+    return_inbounds, stock_movements and after_sales.  Rejected events keep
+    their reason in ``tables['rejected_events']``.
+    """
+    parsed = parse_return_events(events)
+    winners = match_winners(first_events(parsed, returns), products, warehouses)
+    tables = registered_rows(winners, returns, movements, sales_orders, as_of)
+    tables["rejected_events"] = parsed.filter(F.col("reject_reason").isNotNull()).select(
+        "received_at", "raw_payload", "reject_reason")
+    return event_outcomes(parsed, winners), tables

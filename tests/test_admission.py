@@ -1,6 +1,8 @@
 """Ordered admission against a plain sequential loop on small random cases."""
 
 import random
+
+import pytest
 from decimal import Decimal
 
 from pyspark.sql import types as T
@@ -95,3 +97,57 @@ def test_matches_brute_force_on_random_cases(spark):
     for c in cases:
         want.update(brute_force(c))
     assert got == want
+
+
+def brute_force_reserve(folder):
+    """Reserve pending orders one by one in (created_at, id) order."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    orders = pq.read_table(os.path.join(folder, "sales_orders.parquet")).to_pylist()
+    moves = pq.read_table(os.path.join(folder, "stock_movements.parquet")).to_pylist()
+    wh = min(w["id"] for w in pq.read_table(os.path.join(folder, "warehouses.parquet")).to_pylist())
+    stock, locked = {}, {}
+    for m in moves:
+        if m["status"] == "active":
+            k = (m["item_id"], m["warehouse_id"])
+            stock[k] = stock.get(k, 0) + m["quantity"]
+    for o in orders:
+        for lk in o["locks"]:
+            if lk["status"] == "locked":
+                k = (lk["item_id"], lk["warehouse_id"])
+                locked[k] = locked.get(k, 0) + lk["quantity"]
+    verdict = {}
+    pending = sorted((o for o in orders if o["status"] == "pending_review"),
+                     key=lambda o: (o["created_at"], o["id"]))
+    for o in pending:
+        if not o["lines"]:
+            verdict[o["id"]] = ("rejected", "no_lines")
+            continue
+        w = o["warehouse_id"] or wh
+        demand = {}
+        for ln in o["lines"]:
+            demand[ln["item_id"]] = demand.get(ln["item_id"], 0) + ln["quantity"]
+        ok = all(stock.get((i, w), 0) - locked.get((i, w), 0) >= q - EPS
+                 for i, q in demand.items())
+        if ok:
+            for i, q in demand.items():
+                locked[(i, w)] = locked.get((i, w), 0) + q
+            verdict[o["id"]] = ("locked", None)
+        else:
+            verdict[o["id"]] = ("rejected", "insufficient_stock")
+    return verdict
+
+
+
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_reserve_orders_matches_plain_loop(spark, request, which):
+    from shelfbook.plans import order_jobs
+
+    folder = request.getfixturevalue(which)
+    got = {r.order_id: (r.status, r.reason)
+           for r in order_jobs.reserve_orders(spark, folder).collect()}
+    assert got == brute_force_reserve(folder)
