@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfbook.operators.common import d28, ranked_top_k, signed_entry_amount, top_k, zero
@@ -191,3 +191,90 @@ RECENT_RETURNS_SQL = """
 SELECT id, barcode, product_name, customer_name, match_status, first_scanned_at
 FROM scan_records ORDER BY first_scanned_at DESC NULLS LAST, id DESC LIMIT 12
 """
+
+
+def team_workload(sales_orders: DataFrame, returns: DataFrame, summary: DataFrame,
+                  suggestions: DataFrame, partners: DataFrame, documents: DataFrame,
+                  recent_orders: int | None = None, recent_returns: int | None = None
+                  ) -> DataFrame:
+    """Per-team tiles as ``(team, metric, value)``.
+
+    Warehouse: pending and locked orders, unresolved returns (pending or
+    externally abnormal), products with available stock at or below safety.
+    Purchasing: products to buy (suggestion > 0), active suppliers, recent
+    purchase documents (at most 10).  Sales: pending, locked and shipped
+    orders, active customers.  ``recent_orders`` / ``recent_returns`` count
+    only the newest orders or returns, as the home page does with 100 and
+    200; by default every row counts.
+    """
+    orders = (top_k(sales_orders, recent_orders, F.col("created_at").desc(), F.col("id").desc())
+              if recent_orders else sales_orders)
+    rets = (top_k(returns, recent_returns, F.col("created_at").desc(), F.col("id").desc())
+            if recent_returns else returns)
+    o = orders.agg(F.count_if(F.col("status") == "pending_review").alias("pending_review"),
+                   F.count_if(F.col("status") == "locked").alias("locked"),
+                   F.count_if(F.col("status") == "shipped").alias("shipped"))
+    r = rets.agg(F.count_if(F.col("status").isin("pending_match", "external_abnormal"))
+                 .alias("pending_returns"))
+    low = summary.agg(F.count_if((F.col("safety_stock") > 0)
+                                 & (F.col("available") <= F.col("safety_stock")))
+                      .alias("low_stock"))
+    buy = suggestions.agg(F.count_if(F.col("suggest_qty") > 0).alias("needs_buy"))
+    act = partners.filter(F.col("is_active"))
+    pt = act.agg(F.count_if(F.col("partner_type") == "supplier").alias("suppliers"),
+                 F.count_if(F.col("partner_type") == "customer").alias("customers"))
+    docs = documents.filter(F.col("document_type") == "purchase").agg(
+        F.least(F.count(F.lit(1)), F.lit(10)).alias("recent_docs"))
+    row = o.crossJoin(r).crossJoin(low).crossJoin(buy).crossJoin(pt).crossJoin(docs)
+    tiles = [("warehouse", "pending_review"), ("warehouse", "locked"),
+             ("warehouse", "pending_returns"), ("warehouse", "low_stock"),
+             ("purchasing", "needs_buy"), ("purchasing", "suppliers"),
+             ("purchasing", "recent_docs"), ("sales", "pending_review"), ("sales", "locked"),
+             ("sales", "shipped"), ("sales", "customers")]
+    stack = ", ".join(f"'{team}', '{metric}', CAST({metric} AS BIGINT)" for team, metric in tiles)
+    return row.selectExpr(f"stack({len(tiles)}, {stack}) AS (team, metric, value)")
+
+
+def owner_dashboard(movements: DataFrame, sales_orders: DataFrame, scans: DataFrame,
+                    products: DataFrame, as_of: datetime) -> DataFrame:
+    """The owner's page as one long frame ``(section, position, label, amount, count)``.
+
+    Sections: quarter figures, top sellers, return figures, top returns,
+    recent scans and low stock, each built by its own operator over the
+    same tables.
+    """
+    q = quarter_performance(movements, sales_orders, scans, as_of)
+    figures = q.selectExpr(
+        "stack(7, 'units', CAST(units AS DECIMAL(28,6)), CAST(NULL AS BIGINT),"
+        " 'cost', cost, NULL, 'order_count', NULL, order_count, 'revenue', revenue, NULL,"
+        " 'gross_profit', gross_profit, NULL, 'scans', NULL, scans,"
+        " 'return_rate', CAST(return_rate AS DECIMAL(28,6)), NULL) AS (label, amount, count)")
+    figures = figures.select(F.lit("quarter").alias("section"),
+                             F.lit(None).cast("int").alias("position"), "label", "amount", "count")
+    sellers = top_sellers(movements, products, as_of).select(
+        F.lit("top_sellers").alias("section"), F.col("rank").alias("position"),
+        F.col("item_name").alias("label"), F.col("units").alias("amount"),
+        F.lit(None).cast("bigint").alias("count"))
+    rs = return_stats(scans, as_of).selectExpr(
+        "stack(3, 'scans_total', scans_total, 'scans_normal', scans_normal,"
+        " 'scans_abnormal', scans_abnormal) AS (label, count)").select(
+        F.lit("returns").alias("section"), F.lit(None).cast("int").alias("position"), "label",
+        F.lit(None).cast("decimal(28,6)").alias("amount"), "count")
+    tr = top_returns(scans, as_of).select(
+        F.lit("top_returns").alias("section"), F.col("rank").alias("position"),
+        F.col("product_name").alias("label"), F.lit(None).cast("decimal(28,6)").alias("amount"),
+        F.col("scans").alias("count"))
+    recent = recent_returns(scans).withColumn("position", F.row_number().over(
+        Window.orderBy(F.col("first_scanned_at").desc_nulls_last(), F.col("id").desc()))).select(
+        F.lit("recent_scans").alias("section"), F.col("position").cast("int"),
+        F.coalesce("barcode", F.lit("")).alias("label"),
+        F.lit(None).cast("decimal(28,6)").alias("amount"), F.col("id").alias("count"))
+    from shelfbook.operators.stock import low_stock
+    low = low_stock(products, movements).select(
+        F.lit("low_stock").alias("section"), F.col("rank").alias("position"),
+        F.col("item_name").alias("label"), F.col("on_hand").alias("amount"),
+        F.lit(None).cast("bigint").alias("count"))
+    out = figures
+    for part in (sellers, rs, tr, recent, low):
+        out = out.unionByName(part)
+    return out

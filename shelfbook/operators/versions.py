@@ -11,7 +11,7 @@ be resubmitted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfbook.functions.text import clean_text
@@ -27,13 +27,13 @@ def version_check(requests: DataFrame, current: DataFrame, target_col: str = "ta
     text = clean_text(F.col(version_col).cast("string"))
     quoted = text.try_cast("long")
     joined = requests.join(cur, F.col(target_col) == F.col("_tid"), "left")
-    first = F.row_number().over(Window.partitionBy(target_col).orderBy("seq"))
+    first = requests.groupBy(target_col).agg(F.min("seq").alias("_first_seq"))
     reason: Column = (F.when(F.col("_tid").isNull(), F.lit("not_found"))
                       .when((text != "") & quoted.isNull(), F.lit("bad_version"))
                       .when((text != "") & (quoted != F.col("_cur_version")), F.lit("stale"))
-                      .when(F.col("_rank") > 1, F.lit("conflict")))
-    return (joined.withColumn("_rank", first).withColumn("version_reason", reason)
-            .drop("_tid", "_rank"))
+                      .when(F.col("seq") > F.col("_first_seq"), F.lit("conflict")))
+    return (joined.join(first, target_col, "left").withColumn("version_reason", reason)
+            .drop("_tid", "_first_seq"))
 
 
 def reject_stale_changes(requests: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:

@@ -41,3 +41,23 @@ def top_returns(spark: SparkSession, folder: str, as_of: datetime = QUARTER_AS_O
 
 def recent_returns(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.recent_returns(Tables(spark, folder)["scan_records"])
+
+
+def team_workload(spark: SparkSession, folder: str, as_of: datetime = QUARTER_AS_OF
+                  ) -> DataFrame:
+    from shelfbook.operators import stock
+
+    t = Tables(spark, folder)
+    summary = stock.stock_summary(t["products"], t["stock_movements"], t["sales_orders"],
+                                  t["warehouses"])
+    suggestions = stock.purchase_suggestions(t["products"], t["stock_movements"], t["partners"],
+                                             as_of)
+    return dashboards.team_workload(t["sales_orders"], t["return_inbounds"], summary,
+                                    suggestions, t["partners"], t["trade_documents"])
+
+
+def owner_dashboard(spark: SparkSession, folder: str, as_of: datetime = QUARTER_AS_OF
+                    ) -> DataFrame:
+    t = Tables(spark, folder)
+    return dashboards.owner_dashboard(t["stock_movements"], t["sales_orders"], t["scan_records"],
+                                      t["products"], as_of)

@@ -79,3 +79,27 @@ def ledger_lineage(spark: SparkSession, folder: str, per_parent: int = 100) -> D
     t = Tables(spark, folder)
     return search.ledger_lineage(t["sales_orders"], t["trade_documents"], t["return_inbounds"],
                                  t["stock_movements"], t["account_entries"], per_parent)
+
+
+def lookup_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Display rows for every stored id of the looked-up tables."""
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, folder)
+    ids = None
+    for kind, name in (("item", "products"), ("partner", "partners"),
+                       ("movement", "stock_movements"), ("entry", "account_entries"),
+                       ("settlement", "platform_settlements"), ("return", "return_inbounds")):
+        part = t[name].select(F.lit(kind).alias("kind"), "id")
+        ids = part if ids is None else ids.unionByName(part)
+    return search.lookup_records(ids, t["products"], t["partners"], t["stock_movements"],
+                                 t["account_entries"], t["platform_settlements"],
+                                 t["return_inbounds"], t["warehouses"])
+
+
+def audit_trail(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
+    """The trail the stock ledger implies, newest ``limit`` rows per movement."""
+    from shelfbook.operators import audit
+
+    t = Tables(spark, folder)
+    return audit.latest_logs(audit.movement_history(t["stock_movements"]), limit)

@@ -36,3 +36,24 @@ def stream_returns(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
                                      t, f"{run}/out", f"{run}/progress", max_files_per_trigger)
     outcomes, _ = returns_stream.stream_results(spark, f"{run}/out", t, as_of)
     return outcomes
+
+
+def read_return_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """External scans with field fallbacks (the external registry is optional)."""
+    return returns.read_return_scans(Tables(spark, folder)["scan_records"])
+
+
+def sync_returns(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Merge the external scans into the registry; one row per tracking number."""
+    t = Tables(spark, folder)
+    per_return, _, _ = returns.sync_returns(t["scan_records"], t["return_inbounds"],
+                                            t["products"], t["warehouses"],
+                                            t["stock_movements"], t["sales_orders"], as_of)
+    return per_return
+
+
+def list_after_sales(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+    """After-sales cases of every registered return, with product and order number."""
+    t = Tables(spark, folder)
+    cases = returns.derive_after_sales(t["return_inbounds"], t["sales_orders"])
+    return returns.list_after_sales(cases, t["products"], t["sales_orders"], limit=limit)
