@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfbook.session import materialize
+
 
 def with_positions(df: DataFrame, order: list[str | Column], name: str = "seq",
                    partitions: int | None = None) -> DataFrame:
@@ -21,8 +23,11 @@ def with_positions(df: DataFrame, order: list[str | Column], name: str = "seq",
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_part").orderBy(*cols)))
+    # Range bounds come from sampling, so every branch must read the same
+    # partitioning: the ranked rows are written once and both the offsets and
+    # the final positions are computed from that copy.
+    local = materialize(ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_part").orderBy(*cols))))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
