@@ -14,8 +14,13 @@ def json_object(col: Column | str) -> Column:
     wins, as in most JSON readers.
     """
     c = F.col(col) if isinstance(col, str) else col
-    entries = F.map_entries(F.from_json(c, "map<string,string>"))
+    parsed = F.from_json(c, "map<string,string>")
+    keys = F.map_keys(parsed)
+    entries = F.map_entries(parsed)
     last = F.filter(entries, lambda e, i: ~F.exists(
         F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
         lambda later: later["key"] == e["key"]))
-    return F.when(entries.isNotNull(), F.map_from_entries(last))
+    # Repeated keys are rare: only those rows pay for the last-wins pass.
+    return (F.when(parsed.isNull(), F.lit(None).cast("map<string,string>"))
+            .when(F.size(F.array_distinct(keys)) == F.size(keys), parsed)
+            .otherwise(F.map_from_entries(last)))
