@@ -42,6 +42,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfbook.session import materialize
+
 EPS = Decimal("0.000001")
 
 LINE_COLUMNS = ["group", "seq", "key", "start_on_hand", "start_locked", "d_on_hand", "d_locked",
@@ -103,6 +105,9 @@ def _fold(batches):
 
 def admit(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Verdict per request: ``(seq, accepted)``; see the module docstring."""
+    # The lines are read three times below (fast path, fold, request list);
+    # write them once so their inputs are not recomputed each time.
+    lines = materialize(lines.select(*LINE_COLUMNS))
     eps = F.lit(str(EPS)).cast("decimal(18,6)")
     zero = F.lit(0).cast("decimal(28,6)")
     w = (Window.partitionBy("group", "key").orderBy("seq")
