@@ -130,11 +130,12 @@ def post_documents(requests: DataFrame, documents: DataFrame, movements: DataFra
            .when(F.col("_stored"), F.lit("duplicate_document_no")))
     req = req.withColumn("_pre", pre)
     cand = req.filter(F.col("_pre").isNull())
-    demand = (cand.filter(F.col("document_type") == "sale")
-              .select("seq", F.explode("_lines").alias("l"))
+    # Purchases in the batch add stock that later sales may use; sales take it.
+    sign = F.when(F.col("document_type") == "purchase", F.lit(1)).otherwise(F.lit(-1))
+    demand = (cand.select("seq", sign.alias("_sign"), F.explode("_lines").alias("l"))
               .groupBy("seq", F.col("l.item_id").alias("item_id"),
                        F.col("l.warehouse_id").alias("warehouse_id"))
-              .agg((-F.sum(F.abs("l.quantity"))).alias("delta")))
+              .agg(F.sum(F.col("_sign") * F.abs("l.quantity")).alias("delta")))
     lines = _stock_lines(demand, movements, F.lit("all")).unionByName(
         _number_units(cand, "document_no"))
     verdict = materialize(admission.admit(lines))
