@@ -53,16 +53,30 @@ def search_movements(movements: DataFrame, products: DataFrame, warehouses: Data
                      partners: DataFrame, keyword: str | None = None,
                      movement_type: str | None = None, date_from=None, date_to=None,
                      limit: int | None = 100) -> DataFrame:
-    """Active movements with product and warehouse (both required) and partner name."""
+    """Active movements with product and warehouse (both required) and partner name.
+
+    The keyword is applied before the ledger meets the product table: the
+    products whose code or name match are found first (a small set), and a
+    movement is a candidate when its product is one of them or its own
+    source number or note matches.  Only the newest ``limit`` candidates
+    that have a product and a warehouse are joined to the names.
+    """
     mv = apply_filters(movements.filter(F.col("status") == "active"),
                        _eq("movement_type", movement_type),
                        *date_bounds("created_at", date_from, date_to))
     items = products.select(F.col("id").alias("item_id"), "item_code", "item_name")
     wh = F.broadcast(_names(warehouses, "warehouse_id", "name", "warehouse_name"))
+    own_match = keyword_filter(["source_no", "note"], keyword)
+    if own_match is not None:
+        hit_items = (products.filter(keyword_filter(["item_code", "item_name"], keyword))
+                     .select(F.col("id").alias("item_id"), F.lit(True).alias("_item_hit")))
+        mv = (mv.join(hit_items, "item_id", "left")
+              .filter(F.coalesce("_item_hit", F.lit(False)) | own_match).drop("_item_hit"))
+    cand = (mv.join(items.select("item_id"), "item_id", "left_semi")
+            .join(wh.select("warehouse_id"), "warehouse_id", "left_semi"))
+    top = newest(cand, limit)
     pt = _names(partners, "partner_id", "name", "partner_name")
-    rows = mv.join(items, "item_id").join(wh, "warehouse_id").join(pt, "partner_id", "left")
-    rows = apply_filters(rows, keyword_filter(["item_code", "item_name", "source_no", "note"],
-                                              keyword))
+    rows = top.join(items, "item_id").join(wh, "warehouse_id").join(pt, "partner_id", "left")
     return newest(rows, limit).select(
         "id", "movement_no", "movement_type", "item_code", "item_name", "warehouse_name",
         "partner_name", "quantity", "unit_cost", "source_type", "source_no", "created_at")
