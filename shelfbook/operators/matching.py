@@ -118,3 +118,39 @@ SELECT r.code_or_sku, r.item_name, b.item_id,
                    WHEN 3 THEN 'barcode' WHEN 4 THEN 'item_name' END AS matched_on
 FROM refs r LEFT JOIN best b ON b.code_or_sku = r.code_or_sku AND b.item_name = r.item_name
 """
+
+
+_TRIM = (r"'^[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
+         r"\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}"
+         r"\x{2029}\x{202f}\x{205f}\x{3000}]+$'")
+
+
+def _sql_text(key: str) -> str:
+    return (f"COALESCE(regexp_replace(json_extract_string(body, '$.{key}'), {_TRIM}, '', 'g'), '')")
+
+
+RESOLVE_FINISHED_ITEMS_SQL = f"""
+WITH ev AS (
+  SELECT {_sql_text('tracking_no')} AS tracking_no, {_sql_text('sku')} AS sku,
+         {_sql_text('barcode')} AS raw_barcode, {_sql_text('product_name')} AS product_name
+  FROM (SELECT body FROM return_events WHERE try(json_valid(body)) AND json_type(CAST(body AS JSON)) = 'OBJECT')),
+refs AS (
+  SELECT DISTINCT sku, CASE WHEN raw_barcode <> '' THEN raw_barcode ELSE tracking_no END AS barcode,
+         product_name
+  FROM ev WHERE tracking_no <> ''),
+fin AS (SELECT * FROM products WHERE is_active AND item_type = 'finished'),
+hits AS (
+  SELECT r.sku, r.barcode, r.product_name, 0 AS step, f.id FROM refs r JOIN fin f
+    ON r.sku <> '' AND f.sku = r.sku
+  UNION ALL
+  SELECT r.sku, r.barcode, r.product_name, 1, f.id FROM refs r JOIN fin f
+    ON r.barcode <> '' AND f.barcode = r.barcode
+  UNION ALL
+  SELECT r.sku, r.barcode, r.product_name, 2, f.id FROM refs r JOIN fin f
+    ON r.product_name <> '' AND f.item_name = r.product_name),
+best AS (SELECT sku, barcode, product_name, arg_min(id, step * 1e12 + id) AS item_id
+         FROM hits GROUP BY 1, 2, 3)
+SELECT r.sku, r.barcode, r.product_name, b.item_id
+FROM refs r LEFT JOIN best b ON b.sku = r.sku AND b.barcode = r.barcode
+  AND b.product_name = r.product_name
+"""

@@ -21,6 +21,7 @@ CASES = [
     (cat.bom_catalog, catalog.BOM_CATALOG_SQL),
     (cat.material_requirements, catalog.MATERIAL_REQUIREMENTS_SQL),
     (cat.resolve_import_items, matching.RESOLVE_IMPORT_ITEMS_SQL),
+    (cat.resolve_finished_items, matching.RESOLVE_FINISHED_ITEMS_SQL),
     (cat.explode_return_payloads, returns.EXPLODE_RETURN_PAYLOADS_SQL),
     (cat.derive_after_sales, returns.DERIVE_AFTER_SALES_SQL),
 ]
