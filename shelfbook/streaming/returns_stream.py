@@ -1,16 +1,17 @@
 """Structured Streaming job for the return push feed.
 
 Events are read as a stream and handled per micro-batch with
-``foreachBatch``.  Each batch writes two idempotent outputs under
-``<out>/``, one folder per batch id, overwritten on a retry:
+``foreachBatch``.  Each batch writes idempotent outputs under ``<out>/``,
+one folder per batch id, overwritten on a retry:
 
 * ``events/batch_id=N``: every parsed event, rejected ones with their reason;
 * ``winners/batch_id=N``: tracking numbers whose registering event changed in
   this batch (first seen, or an earlier-stamped push arrived late), matched
   to a product.
 
-Deduplication has no time bound: a batch compares its events with the
-winners of all earlier batches, and a late push that is older than the
+Deduplication has no time bound: the earliest accepted event per tracking
+number lives in Spark's state store (``applyInPandasWithState``), so a batch
+costs in proportion to its own size, and a late push that is older than the
 current winner re-states that tracking number.  The registering event is
 the earliest by (received_at, body), a minimum, so the final state does not
 depend on how the feed was cut into batches, and a restart from the
@@ -32,51 +33,87 @@ from shelfbook.session import checkpoint_dir
 from shelfbook.sources.tables import SCHEMAS, Tables
 
 
-def _batch_handler(spark: SparkSession, out_dir: str, tables: Tables):
-    registry = tables["return_inbounds"]
-    products, warehouses = tables["products"], tables["warehouses"]
-    winners_dir = f"{out_dir}/winners"
+WINNER_SCHEMA = ("received_at timestamp_ntz, tracking_no string, order_no string, sku string, "
+                 "barcode string, product_name string, customer_name string, "
+                 "quantity decimal(18,6), raw_payload string, reject_reason string")
+STATE_SCHEMA = "received_us long, body string"
+
+
+def _keep_earliest(key, batches, state):
+    """Per tracking number: remember the earliest (received_at, body) seen so far
+    and emit the event whenever a new batch brings an earlier one."""
+    import pandas as pd
+
+    best = state.get if state.exists else None
+    winner = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        us = pdf["received_at"].astype("datetime64[us]").astype("int64")
+        order = pd.DataFrame({"us": us, "body": pdf["raw_payload"]}).sort_values(["us", "body"])
+        first = order.index[0]
+        cand = (int(order.loc[first, "us"]), order.loc[first, "body"])
+        if best is None or cand < tuple(best):
+            best = cand
+            winner = pdf.loc[[first]]
+    if winner is not None:
+        state.update(best)
+        yield winner
+
 
+def _events_handler(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = ops.parse_return_events(batch)
-        parsed.write.mode("overwrite").parquet(f"{out_dir}/events/batch_id={batch_id}")
-        cand = ops.first_events(parsed, registry)
-        try:
-            prev = (spark.read.parquet(winners_dir)
-                    .filter(F.col("batch_id") < batch_id)
-                    .groupBy("tracking_no")
-                    .agg(F.min(F.struct("received_at", "raw_payload")).alias("_prev")))
-        except AnalysisException:
-            prev = None
-        if prev is not None:
-            cand = (cand.join(prev, "tracking_no", "left")
-                    .filter(F.col("_prev").isNull()
-                            | (F.struct("received_at", "raw_payload") < F.col("_prev")))
-                    .drop("_prev"))
-        winners = ops.match_winners(cand, products, warehouses)
-        winners.write.mode("overwrite").parquet(f"{winners_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/events/batch_id={batch_id}")
+    return handle
+
 
+def _winners_handler(out_dir: str, tables: Tables):
+    products, warehouses = tables["products"], tables["warehouses"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        winners = ops.match_winners(batch, products, warehouses)
+        winners.write.mode("overwrite").parquet(f"{out_dir}/winners/batch_id={batch_id}")
     return handle
 
 
-def run_return_stream(spark: SparkSession, events_path: str, tables: Tables, out_dir: str,
-                      checkpoint_location: str, max_files_per_trigger: int | None = None) -> None:
-    """Consume everything available in ``events_path`` and stop (``availableNow``)."""
+def _source(spark: SparkSession, events_path: str, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(SCHEMAS["return_events"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = events_path.rstrip("/")
     if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
         # A single stored table file.  The file source only accepts folders or
         # globs, so name the file by a glob that matches just itself.
         reader = reader.option("basePath", path.rsplit("/", 1)[0] or "/")
         path = path[:-1] + "[" + path[-1] + "]"
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    query = (reader.parquet(path).writeStream
-             .foreachBatch(_batch_handler(spark, out_dir, tables))
-             .option("checkpointLocation", checkpoint_location)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    return reader.parquet(path)
+
+
+def run_return_stream(spark: SparkSession, events_path: str, tables: Tables, out_dir: str,
+                      checkpoint_location: str, max_files_per_trigger: int | None = None) -> None:
+    """Consume everything available in ``events_path`` and stop (``availableNow``).
+
+    Two queries read the feed, each with its own progress folder: one logs
+    every parsed event per batch; the other keeps, in Spark's state store, the
+    earliest accepted event per tracking number not already registered, and
+    writes the numbers whose registering event changed.
+    """
+    parsed = ops.parse_return_events(_source(spark, events_path, max_files_per_trigger))
+    log = (parsed.writeStream.foreachBatch(_events_handler(out_dir))
+           .option("checkpointLocation", f"{checkpoint_location}/events")
+           .trigger(availableNow=True).start())
+    log.awaitTermination()
+    known = tables["return_inbounds"].select("tracking_no")
+    accepted = (ops.parse_return_events(_source(spark, events_path, max_files_per_trigger))
+                .filter(F.col("reject_reason").isNull())
+                .join(known, "tracking_no", "left_anti"))
+    earliest = accepted.groupBy("tracking_no").applyInPandasWithState(
+        _keep_earliest, WINNER_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
+    winners = (earliest.writeStream.outputMode("update")
+               .foreachBatch(_winners_handler(out_dir, tables))
+               .option("checkpointLocation", f"{checkpoint_location}/winners")
+               .trigger(availableNow=True).start())
+    winners.awaitTermination()
 
 
 def stream_results(spark: SparkSession, out_dir: str, tables: Tables, as_of
