@@ -103,8 +103,15 @@ def _fold(batches):
         yield pd.DataFrame({"seq": [seq], "accepted": [ok]})
 
 
-def admit(lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Verdict per request: ``(seq, accepted)``; see the module docstring."""
+def admit(lines: DataFrame, partitions: int | None = None,
+          single_line: bool = False) -> DataFrame:
+    """Verdict per request: ``(seq, accepted)``; see the module docstring.
+
+    With ``single_line`` every request has one line and is its own group
+    (one key).  Then every request before a key's first failure is accepted
+    exactly, so only the tail from that failure on is folded, starting from
+    the exact balance there.
+    """
     # The lines are read three times below (fast path, fold, request list);
     # write them once so their inputs are not recomputed each time.
     lines = materialize(lines.select(*LINE_COLUMNS))
@@ -112,22 +119,36 @@ def admit(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     zero = F.lit(0).cast("decimal(28,6)")
     w = (Window.partitionBy("group", "key").orderBy("seq")
          .rowsBetween(Window.unboundedPreceding, -1))
-    pess = (lines
-            .withColumn("_oh", F.coalesce("start_on_hand", zero)
-                        + F.coalesce(F.sum(F.least(F.col("d_on_hand"), F.lit(0))).over(w), zero))
-            .withColumn("_lk", F.coalesce("start_locked", zero)
-                        + F.coalesce(F.sum(F.greatest(F.col("d_locked"), F.lit(0))).over(w),
-                                     zero)))
+    if single_line:
+        oh_before = F.coalesce(F.sum("d_on_hand").over(w), zero)
+        lk_before = F.coalesce(F.sum("d_locked").over(w), zero)
+    else:
+        oh_before = F.coalesce(F.sum(F.least(F.col("d_on_hand"), F.lit(0))).over(w), zero)
+        lk_before = F.coalesce(F.sum(F.greatest(F.col("d_locked"), F.lit(0))).over(w), zero)
+    pess = (lines.withColumn("_oh", F.coalesce("start_on_hand", zero) + oh_before)
+            .withColumn("_lk", F.coalesce("start_locked", zero) + lk_before))
     own = F.coalesce("own_locked", zero)
     avail_ok = (F.col("need_available").isNull()
                 | (F.col("_oh") - (F.col("_lk") - own) >= F.col("need_available") - eps))
     oh_ok = (~F.coalesce("check_on_hand", F.lit(False))
              | (F.col("_oh") + F.col("d_on_hand") >= -eps))
     flagged = pess.withColumn("_safe_line", avail_ok & oh_ok)
-    unsafe_keys = (flagged.filter(~F.col("_safe_line")).select("group", "key").distinct())
-    contended = lines.join(unsafe_keys, ["group", "key"], "left_semi")
     n = partitions or lines.sparkSession.conf.get("spark.sql.shuffle.partitions")
     schema = "seq long, accepted boolean"
+    if single_line:
+        first_fail = (flagged.filter(~F.col("_safe_line")).groupBy("group", "key")
+                      .agg(F.min("seq").alias("_first_fail")))
+        tail = (flagged.join(first_fail, ["group", "key"])
+                .filter(F.col("seq") >= F.col("_first_fail")))
+        start = (tail.filter(F.col("seq") == F.col("_first_fail"))
+                 .select("group", "key", F.col("_oh").alias("_start_oh"),
+                         F.col("_lk").alias("_start_lk")))
+        contended = (tail.join(start, ["group", "key"])
+                     .withColumn("start_on_hand", F.col("_start_oh"))
+                     .withColumn("start_locked", F.col("_start_lk")))
+    else:
+        unsafe_keys = flagged.filter(~F.col("_safe_line")).select("group", "key").distinct()
+        contended = lines.join(unsafe_keys, ["group", "key"], "left_semi")
     folded = (contended.select(*LINE_COLUMNS)
               .repartition(int(n), "group")
               .sortWithinPartitions("group", "seq", "key")
@@ -135,4 +156,3 @@ def admit(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     requests = lines.select("seq").distinct()
     return (requests.join(folded, "seq", "left")
             .select("seq", F.coalesce("accepted", F.lit(True)).alias("accepted")))
-

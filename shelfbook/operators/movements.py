@@ -75,7 +75,7 @@ def post_movements(requests: DataFrame, movements: DataFrame, products: DataFram
     cand = req.filter(F.col("_pre").isNull())
     lines = _admission_lines(cand, movements, "item_id", "warehouse_id", "signed",
                              _key(F.col("item_id"), F.col("warehouse_id")))
-    verdict = materialize(admission.admit(lines))
+    verdict = materialize(admission.admit(lines, single_line=True))
     judged = (req.join(verdict, "seq", "left")
               .withColumn("reason", F.coalesce("_pre", F.when(~F.col("accepted"),
                                                               F.lit("insufficient_stock")))))
@@ -179,7 +179,7 @@ def void_movements(requests: DataFrame, movements: DataFrame, as_of: datetime,
         (-F.col("_old_qty")).alias("delta"))
     lines = _admission_lines(cand, movements, "item_id", "warehouse_id", "delta",
                              _key(F.col("item_id"), F.col("warehouse_id")))
-    verdict = materialize(admission.admit(lines))
+    verdict = materialize(admission.admit(lines, single_line=True))
     judged = (req.join(verdict, "seq", "left")
               .withColumn("reason", F.coalesce("_pre", F.when(~F.col("accepted"),
                                                               F.lit("insufficient_stock")))))

@@ -151,3 +151,19 @@ def test_reserve_orders_matches_plain_loop(spark, request, which):
     got = {r.order_id: (r.status, r.reason)
            for r in order_jobs.reserve_orders(spark, folder).collect()}
     assert got == brute_force_reserve(folder)
+
+
+def test_single_line_mode_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    for case in range(30):
+        key = 500 + case
+        start = Decimal(rng.randint(-3, 10))
+        for seq in range(1, rng.randint(2, 25)):
+            q = Decimal(rng.randint(0, 6)) * (1 if rng.random() < 0.3 else -1)
+            rows.append(dict(group=key, seq=case * 100 + seq, key=key, start_on_hand=start,
+                             start_locked=Decimal(0), d_on_hand=q, d_locked=Decimal(0),
+                             need_available=None, check_on_hand=q < 0, own_locked=Decimal(0)))
+    got = {r.seq: r.accepted
+           for r in admit(spark.createDataFrame(rows, SCHEMA), 4, single_line=True).collect()}
+    assert got == brute_force(rows)
