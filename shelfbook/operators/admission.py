@@ -10,13 +10,15 @@ accept.
 
 The work is split in two:
 
-1. A pessimistic running balance per key, computed with a window: it counts
-   every earlier outflow and lock as if accepted and no earlier inflow or
-   release.  A key whose checks pass under it can never refuse anything, and
-   a request touching only such keys is accepted without further work.
-2. The remaining lines, those on keys that might refuse, are folded in
-   ``seq`` order per coupling group (the caller's ``group`` column: the
-   warehouse for orders and runs, the key itself for one-line requests).
+1. Windows per key give, for every line, the exact balance if every earlier
+   request were accepted, and a pessimistic one (every earlier outflow and
+   lock counted, no earlier inflow or release).  Requests before the first
+   line that fails the exact check are accepted; keys that pass the
+   pessimistic check throughout can never refuse anything.
+2. The remaining lines, from each coupling group's first refusal on and only
+   on keys that might refuse, are folded in ``seq`` order per group (the
+   caller's ``group`` column: the warehouse for orders and runs, the key
+   itself for one-line requests), starting from the exact balances there.
    The fold streams through a sorted partition with ``mapInPandas`` and
    keeps only a running delta per touched key, so its memory does not grow
    with the number of requests.
@@ -103,56 +105,61 @@ def _fold(batches):
         yield pd.DataFrame({"seq": [seq], "accepted": [ok]})
 
 
-def admit(lines: DataFrame, partitions: int | None = None,
-          single_line: bool = False) -> DataFrame:
+def admit(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Verdict per request: ``(seq, accepted)``; see the module docstring.
 
-    With ``single_line`` every request has one line and is its own group
-    (one key).  Then every request before a key's first failure is accepted
-    exactly, so only the tail from that failure on is folded, starting from
-    the exact balance there.
+    Two facts keep the fold small:
+
+    * every request before a group's first refusal is accepted, so the exact
+      balance there is the stored start plus all earlier changes; only the
+      tail from that point on needs folding, starting from those balances;
+    * a key whose checks pass under the pessimistic balance never refuses
+      anything, so its lines can be left out of the fold altogether.
     """
-    # The lines are read three times below (fast path, fold, request list);
-    # write them once so their inputs are not recomputed each time.
+    # The lines are read several times below; write them once so their
+    # inputs are not recomputed each time.
     lines = materialize(lines.select(*LINE_COLUMNS))
     eps = F.lit(str(EPS)).cast("decimal(18,6)")
     zero = F.lit(0).cast("decimal(28,6)")
     w = (Window.partitionBy("group", "key").orderBy("seq")
          .rowsBetween(Window.unboundedPreceding, -1))
-    if single_line:
-        oh_before = F.coalesce(F.sum("d_on_hand").over(w), zero)
-        lk_before = F.coalesce(F.sum("d_locked").over(w), zero)
-    else:
-        oh_before = F.coalesce(F.sum(F.least(F.col("d_on_hand"), F.lit(0))).over(w), zero)
-        lk_before = F.coalesce(F.sum(F.greatest(F.col("d_locked"), F.lit(0))).over(w), zero)
-    pess = (lines.withColumn("_oh", F.coalesce("start_on_hand", zero) + oh_before)
-            .withColumn("_lk", F.coalesce("start_locked", zero) + lk_before))
     own = F.coalesce("own_locked", zero)
-    avail_ok = (F.col("need_available").isNull()
-                | (F.col("_oh") - (F.col("_lk") - own) >= F.col("need_available") - eps))
-    oh_ok = (~F.coalesce("check_on_hand", F.lit(False))
-             | (F.col("_oh") + F.col("d_on_hand") >= -eps))
-    flagged = pess.withColumn("_safe_line", avail_ok & oh_ok)
+
+    def passes(oh, lk):
+        avail_ok = (F.col("need_available").isNull()
+                    | (oh - (lk - own) >= F.col("need_available") - eps))
+        oh_ok = (~F.coalesce("check_on_hand", F.lit(False))
+                 | (oh + F.col("d_on_hand") >= -eps))
+        return avail_ok & oh_ok
+
+    start_oh = F.coalesce("start_on_hand", zero)
+    start_lk = F.coalesce("start_locked", zero)
+    exact_oh = start_oh + F.coalesce(F.sum("d_on_hand").over(w), zero)
+    exact_lk = start_lk + F.coalesce(F.sum("d_locked").over(w), zero)
+    pess_oh = start_oh + F.coalesce(F.sum(F.least(F.col("d_on_hand"), F.lit(0))).over(w), zero)
+    pess_lk = start_lk + F.coalesce(F.sum(F.greatest(F.col("d_locked"), F.lit(0))).over(w),
+                                    zero)
+    judged = (lines.withColumn("_ex_oh", exact_oh).withColumn("_ex_lk", exact_lk)
+              .withColumn("_ps_oh", pess_oh).withColumn("_ps_lk", pess_lk))
+    judged = (judged.withColumn("_exact_ok", passes(F.col("_ex_oh"), F.col("_ex_lk")))
+              .withColumn("_safe", passes(F.col("_ps_oh"), F.col("_ps_lk"))))
+    first_fail = (judged.filter(~F.col("_exact_ok")).groupBy("group")
+                  .agg(F.min("seq").alias("_first_fail")))
+    unsafe_keys = judged.filter(~F.col("_safe")).select("group", "key").distinct()
+    scoped = (judged.join(first_fail, "group")
+              .join(unsafe_keys, ["group", "key"], "left_semi"))
+    # balance of each unsafe key just before its group's first refusal
+    prefix = (scoped.filter(F.col("seq") < F.col("_first_fail")).groupBy("group", "key")
+              .agg(F.sum("d_on_hand").alias("_pre_oh"), F.sum("d_locked").alias("_pre_lk")))
+    contended = (scoped.filter(F.col("seq") >= F.col("_first_fail"))
+                 .join(prefix, ["group", "key"], "left")
+                 .withColumn("start_on_hand", start_oh + F.coalesce("_pre_oh", zero))
+                 .withColumn("start_locked", start_lk + F.coalesce("_pre_lk", zero)))
     n = partitions or lines.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    schema = "seq long, accepted boolean"
-    if single_line:
-        first_fail = (flagged.filter(~F.col("_safe_line")).groupBy("group", "key")
-                      .agg(F.min("seq").alias("_first_fail")))
-        tail = (flagged.join(first_fail, ["group", "key"])
-                .filter(F.col("seq") >= F.col("_first_fail")))
-        start = (tail.filter(F.col("seq") == F.col("_first_fail"))
-                 .select("group", "key", F.col("_oh").alias("_start_oh"),
-                         F.col("_lk").alias("_start_lk")))
-        contended = (tail.join(start, ["group", "key"])
-                     .withColumn("start_on_hand", F.col("_start_oh"))
-                     .withColumn("start_locked", F.col("_start_lk")))
-    else:
-        unsafe_keys = flagged.filter(~F.col("_safe_line")).select("group", "key").distinct()
-        contended = lines.join(unsafe_keys, ["group", "key"], "left_semi")
     folded = (contended.select(*LINE_COLUMNS)
               .repartition(int(n), "group")
               .sortWithinPartitions("group", "seq", "key")
-              .mapInPandas(_fold, schema))
+              .mapInPandas(_fold, "seq long, accepted boolean"))
     requests = lines.select("seq").distinct()
     return (requests.join(folded, "seq", "left")
             .select("seq", F.coalesce("accepted", F.lit(True)).alias("accepted")))

@@ -153,7 +153,7 @@ def test_reserve_orders_matches_plain_loop(spark, request, which):
     assert got == brute_force_reserve(folder)
 
 
-def test_single_line_mode_matches_brute_force(spark):
+def test_one_line_requests_match_brute_force(spark):
     rng = random.Random(11)
     rows = []
     for case in range(30):
@@ -165,5 +165,5 @@ def test_single_line_mode_matches_brute_force(spark):
                              start_locked=Decimal(0), d_on_hand=q, d_locked=Decimal(0),
                              need_available=None, check_on_hand=q < 0, own_locked=Decimal(0)))
     got = {r.seq: r.accepted
-           for r in admit(spark.createDataFrame(rows, SCHEMA), 4, single_line=True).collect()}
+           for r in admit(spark.createDataFrame(rows, SCHEMA), 4).collect()}
     assert got == brute_force(rows)
