@@ -164,7 +164,7 @@ def stock_alerts(summary: DataFrame) -> DataFrame:
                           (F.col("available") < 0).alias("oversold"))
 
 
-# Reference SQL (DuckDB) for the reports above, over views named like the tables.
+# The same reports as SQL (DuckDB) over views named like the tables, used by the tests.
 _LOCKS_CTE = """
 lock_rows AS (
   SELECT k.item_id AS item_id, k.warehouse_id AS warehouse_id, k.quantity AS quantity

@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder), sql, tolerance=1e-6)
