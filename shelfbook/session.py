@@ -44,10 +44,11 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     Read from ``spark.checkpoint.dir``; only when that is unset (local runs and
     tests) is ``fallback`` installed as the session's checkpoint folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current
     if not fallback:
         master = spark.sparkContext.master or ""

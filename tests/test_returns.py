@@ -159,3 +159,56 @@ def test_stream_restart_resumes_without_repeats(spark, odd_dir):
     got = _rows(return_jobs.stream_returns(spark, odd_dir, events_path=feed, out_dir=run,
                                            max_files_per_trigger=1))
     assert got == want
+
+
+def brute_force_sync(folder):
+    """Merge scans one by one, newest first, straight from the rules."""
+    scans = pq.read_table(os.path.join(folder, "scan_records.parquet")).to_pylist()
+    registry = {r["tracking_no"]: dict(r) for r in
+                pq.read_table(os.path.join(folder, "return_inbounds.parquet")).to_pylist()}
+    products = pq.read_table(os.path.join(folder, "products.parquet")).to_pylist()
+    finished = sorted((p for p in products if p["is_active"] and p["item_type"] == "finished"),
+                      key=lambda p: p["id"])
+
+    def by_name(name):
+        for p in finished:
+            if name and p["item_name"] == name:
+                return p["id"]
+        return None
+
+    order = sorted(scans, key=lambda s: (s["first_scanned_at"] is None,
+                                         -(s["first_scanned_at"].timestamp()
+                                           if s["first_scanned_at"] else 0), -s["id"]))
+    out = {}
+    for s in order:
+        tracking = (s["barcode"] or "").strip()
+        if not tracking:
+            continue
+        name = (s["product_name"] or "").strip()
+        item = by_name(name)
+        status = "matched_inbound" if item and s["match_status"] == "normal_inbound" \
+            else "pending_match"
+        if s["match_status"] == "abnormal_inbound":
+            status = "external_abnormal"
+        if tracking in registry:
+            row = registry[tracking]
+            if row["status"] == "pending_match":
+                row["status"] = status
+            res = out.setdefault(tracking, {"action": "updated", "item_id": row["item_id"],
+                                            "restock": False, "scans": 0})
+            res["scans"] += 1
+            res["status"] = row["status"]
+            continue
+        registry[tracking] = {"status": status, "item_id": item}
+        out[tracking] = {"action": "created", "item_id": item, "status": status,
+                         "restock": status == "matched_inbound", "scans": 1}
+    return {k: (v["action"], v["status"], v["item_id"], v["restock"], v["scans"])
+            for k, v in out.items()}
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_sync_matches_plain_loop(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {r.tracking_no: (r.action, r.status, r.item_id, r.restock, r.scans)
+           for r in return_jobs.sync_returns(spark, folder).collect()}
+    assert got == brute_force_sync(folder)
