@@ -1,25 +1,13 @@
-"""Lenient number reading for form and sheet cells."""
+"""The tolerance used when stock and money figures are compared."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfbook.functions.text import utrim
-
 EPS = "0.000001"
 DEC = "decimal(18,6)"
 
 
-def parse_decimal(col: Column) -> Column:
-    """Trimmed text read as decimal(18,6); null when it does not read as a number."""
-    return utrim(col).try_cast(DEC)
-
-
-def is_blank_number(text: Column, parsed: Column) -> Column:
-    """A number cell is blank when it is '' (after trimming) or equals 0."""
-    return (text == "") | (parsed.isNotNull() & (parsed == 0))
-
-
 def eps() -> Column:
     return F.lit(EPS).cast(DEC)

@@ -37,10 +37,6 @@ def clean_text(col: Column | str) -> Column:
     return F.coalesce(utrim(col), F.lit(""))
 
 
-def blank_to_null(col: Column) -> Column:
-    return F.when(col == "", F.lit(None).cast("string")).otherwise(col)
-
-
 def fold_ascii(col: Column) -> Column:
     """Lower-case ASCII letters only, leaving every other character as is."""
     return F.translate(col, UPPER_ASCII, LOWER_ASCII)

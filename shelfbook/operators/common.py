@@ -43,12 +43,6 @@ def ranked_top_k(df: DataFrame, k: int, *order: Column, rank_col: str = "rank")
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def first_per_key(df: DataFrame, keys: list[str], *order: Column) -> DataFrame:
-    """Keep the first row per key in ``order`` (row_number within the key)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def default_warehouse_id(warehouses: DataFrame) -> DataFrame:
     """One-row frame with the lowest warehouse id, active or not."""
     return warehouses.agg(F.min("id").alias("fallback_warehouse_id"))
