@@ -116,9 +116,7 @@ def admit(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     * a key whose checks pass under the pessimistic balance never refuses
       anything, so its lines can be left out of the fold altogether.
     """
-    # The lines are read several times below; write them once so their
-    # inputs are not recomputed each time.
-    lines = materialize(lines.select(*LINE_COLUMNS))
+    lines = lines.select(*LINE_COLUMNS)
     eps = F.lit(str(EPS)).cast("decimal(18,6)")
     zero = F.lit(0).cast("decimal(28,6)")
     w = (Window.partitionBy("group", "key").orderBy("seq")
@@ -141,8 +139,11 @@ def admit(lines: DataFrame, partitions: int | None = None) -> DataFrame:
                                     zero)
     judged = (lines.withColumn("_ex_oh", exact_oh).withColumn("_ex_lk", exact_lk)
               .withColumn("_ps_oh", pess_oh).withColumn("_ps_lk", pess_lk))
-    judged = (judged.withColumn("_exact_ok", passes(F.col("_ex_oh"), F.col("_ex_lk")))
-              .withColumn("_safe", passes(F.col("_ps_oh"), F.col("_ps_lk"))))
+    # both checks per line, written once: the branches below all read them
+    judged = materialize(
+        judged.withColumn("_exact_ok", passes(F.col("_ex_oh"), F.col("_ex_lk")))
+        .withColumn("_safe", passes(F.col("_ps_oh"), F.col("_ps_lk")))
+        .drop("_ex_oh", "_ex_lk", "_ps_oh", "_ps_lk"))
     first_fail = (judged.filter(~F.col("_exact_ok")).groupBy("group")
                   .agg(F.min("seq").alias("_first_fail")))
     unsafe_keys = judged.filter(~F.col("_safe")).select("group", "key").distinct()
@@ -160,6 +161,6 @@ def admit(lines: DataFrame, partitions: int | None = None) -> DataFrame:
               .repartition(int(n), "group")
               .sortWithinPartitions("group", "seq", "key")
               .mapInPandas(_fold, "seq long, accepted boolean"))
-    requests = lines.select("seq").distinct()
+    requests = judged.select("seq").distinct()
     return (requests.join(folded, "seq", "left")
             .select("seq", F.coalesce("accepted", F.lit(True)).alias("accepted")))
