@@ -6,8 +6,9 @@ join uses several such orders.  All of them put shingles that many documents
 share last, so a common passage rarely brings documents together; they differ
 in how they rank the rest.
 
-1. Under the first order, documents that share a prefix shingle and are of
-   similar size are put into one bundle, named after one of them.
+1. Under the first order, documents that share prefix shingles are put into
+   bundles: where few documents have a shingle, two documents that share enough
+   of these, and else all documents of similar size that have it.
 2. Inside a bundle, pairs must also share a prefix shingle under each further
    order.  What is left is verified on the whole sets.
 3. Each block of a bundle returns the smallest linked document for each
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfbook.llm.graph import components
@@ -39,6 +40,8 @@ COMMON_SHINGLES = 400_000
 COMMON_NEARBY = 4
 NEARBY_SHINGLES = 2_000_000
 
+#: Documents that share a shingle are paired one by one up to this number.
+FEW = 8
 #: Documents and shingles that a task compares at once, from each of two blocks.
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
@@ -141,7 +144,7 @@ def _least_linked(ids: np.ndarray, links: np.ndarray) -> np.ndarray:
 
 
 def _bundles(docs: DataFrame, orders: _Orders, facts: DataFrame) -> DataFrame:
-    """(hub, size_class, doc): documents that share a prefix shingle, each set once."""
+    """(bundle, doc, size): documents that may be linked, one for each distinct set."""
 
     def packed(held: list[tuple]) -> pa.RecordBatch:
         ids, size, parts, rare = zip(*held, strict=True)
@@ -163,30 +166,70 @@ def _bundles(docs: DataFrame, orders: _Orders, facts: DataFrame) -> DataFrame:
                 yield packed(held)
 
     postings = docs.mapInArrow(prefixes, "shingle long, doc long, size int, rare int")
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(postings.join(shared, "shingle"), "shared-prefixes")
+    few, many = shared.where(F.col("n") <= FEW), shared.where(F.col("n") > FEW)
+    return (_pairs(few, many.groupBy("doc").agg(F.count("*").alias("n")), orders.threshold)
+            .union(_common_bundles(many, orders.threshold)).join(facts.where("doc = class").select("doc"), "doc")
+            .select("bundle", "doc", "size"))
+
+
+def _pairs(postings: DataFrame, others: DataFrame, threshold: int) -> DataFrame:
+    """Bundles (bundle, doc, size) of two documents that may be linked by how many prefix shingles they share.
+
+    Two linked sets have `threshold * (a + b) / (100 + threshold)` shingles in common.  At most
+    `ceil(threshold * size / 100) - 1` of these lie behind the prefix of one of them, so the others are in both
+    prefixes.  `others` has how many shingles of a prefix are not in `postings`, any of which may be shared.
+    """
+    def behind(size: str) -> Column:
+        return F.ceil(F.col(size) * threshold / 100) - 1
+
+    def similar(x: Column, y: Column) -> Column:
+        return ((x["doc"] < y["doc"]) & (100 * x["size"] >= threshold * y["size"])
+                & (100 * y["size"] >= threshold * x["size"]))
+
+    near = F.flatten(F.transform("docs", lambda x: F.transform(F.filter("docs", lambda y: similar(x, y)), lambda y: F.struct(
+        x["doc"].alias("a"), x["size"].alias("size_a"), y["doc"].alias("b"), y["size"].alias("size_b")))))
+    counted = (postings.groupBy("shingle").agg(F.collect_list(F.struct("doc", "size")).alias("docs"))
+               .select(F.explode(near).alias("pair")).select("pair.*")
+               .groupBy("a", "size_a", "b", "size_b").agg(F.count("*").alias("common")))
+    needed = (F.ceil((F.col("size_a") + F.col("size_b")) * threshold / (100 + threshold))
+              - F.greatest(behind("size_a"), behind("size_b")))
+    more = F.least(F.coalesce("more_a", F.lit(0)), F.coalesce("more_b", F.lit(0)))
+    likely = (counted.join(others.toDF("a", "more_a"), "a", "left").join(others.toDF("b", "more_b"), "b", "left")
+              .where(F.col("common") + more >= needed))
+    return likely.select(F.xxhash64("a", "b").alias("bundle"), F.explode(F.array(
+        F.struct(F.col("a").alias("doc"), F.col("size_a").alias("size")),
+        F.struct(F.col("b").alias("doc"), F.col("size_b").alias("size")))).alias("one")).select("bundle", "one.*")
+
+
+def _common_bundles(postings: DataFrame, threshold: int) -> DataFrame:
+    """Bundles (bundle, doc, size) of all documents of similar size that have a shingle in their prefix.
+
+    A bundle is named after its document with the fewest uncommon shingles, so shingles of one group of near
+    copies, whose original has them all, mostly make the same bundle.
+    """
     # Sizes of linked documents differ by a factor of at most 100 / threshold: one class, or the next.
-    own = F.floor(F.log("size") / F.log(F.lit(100 / orders.threshold) * 1.0001)).cast("int")
-    classed = (written(postings.join(shared, "shingle"), "shared-prefixes")
-               .withColumn("own", own).withColumn("size_class", F.explode(F.array("own", F.col("own") + 1))))
+    own = F.floor(F.log("size") / F.log(F.lit(100 / threshold * 1.0001))).cast("int")
+    classed = postings.withColumn("own", own).withColumn("size_class", F.explode(F.array("own", F.col("own") + 1)))
     groups = (classed.groupBy("shingle", "size_class")
               .agg(F.min(F.struct("rare", "doc")).alias("hub"), F.count("*").alias("n"),
                    F.max(F.col("own") == F.col("size_class")).alias("new"))
-              .where("n > 1 and new").select("shingle", "size_class", F.col("hub.doc").alias("hub")))
-    return (classed.join(groups, ["shingle", "size_class"]).select("hub", "size_class", "doc", "size").distinct()
-            .join(facts.where("doc = class").select("doc"), "doc"))
+              .where("n > 1 and new").select("shingle", "size_class", F.xxhash64("hub.doc", "size_class").alias("bundle")))
+    return classed.join(groups, ["shingle", "size_class"]).select("bundle", "doc", "size").distinct()
 
 
 def _links(docs: DataFrame, bundles: DataFrame, orders: _Orders) -> DataFrame:
     """(a, b) links that connect the documents of each bundle as all its links do."""
-    blocks = (bundles.groupBy("hub", "size_class").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+    blocks = (bundles.groupBy("bundle").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
               .where("n > 1").withColumn("blocks", F.greatest(F.ceil(F.col("n") / BLOCK_DOCUMENTS),
                                                               F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int")))
     block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block")))
-    members = (bundles.join(blocks, ["hub", "size_class"]).withColumn("block", block)
+    members = (bundles.join(blocks, "bundle").withColumn("block", block)
                .withColumn("other", F.explode(other))
-               .select("doc", F.xxhash64("hub", "size_class", F.least("block", "other"), F.greatest("block", "other"))
+               .select("doc", F.xxhash64("bundle", F.least("block", "other"), F.greatest("block", "other"))
                        .alias("task")))
     # Each text is joined once and then dealt out to the blocks that compare it.
     placed = members.groupBy("doc").agg(F.collect_set("task").alias("tasks"))
