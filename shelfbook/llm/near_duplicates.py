@@ -40,6 +40,9 @@ COMMON_SHINGLES = 400_000
 COMMON_NEARBY = 4
 NEARBY_SHINGLES = 2_000_000
 
+#: A prefix has one more shingle for so many of its set than it needs.  Linked documents then share several, which
+#: tells them from those that share one by chance.
+SPARE = 25
 #: Documents that share a shingle are paired one by one up to this number.
 FEW = 8
 #: Documents and shingles that a task compares at once, from each of two blocks.
@@ -86,7 +89,7 @@ class _Orders:
 
     def prefix(self, found: np.ndarray, order: int) -> tuple[np.ndarray, int]:
         """The prefix of a set, and how many of its shingles are not common."""
-        length = len(found) - -(-self.threshold * len(found) // 100) + 1
+        length = len(found) - -(-self.threshold * len(found) // 100) + 1 + len(found) // SPARE
         weight = np.zeros(len(found), np.int64)
         if len(self.common):
             at = np.minimum(np.searchsorted(self.common, found), len(self.common) - 1)
@@ -177,12 +180,11 @@ def _bundles(docs: DataFrame, orders: _Orders, facts: DataFrame) -> DataFrame:
 def _pairs(postings: DataFrame, others: DataFrame, threshold: int) -> DataFrame:
     """Bundles (bundle, doc, size) of two documents that may be linked by how many prefix shingles they share.
 
-    Two linked sets have `threshold * (a + b) / (100 + threshold)` shingles in common.  At most
-    `ceil(threshold * size / 100) - 1` of these lie behind the prefix of one of them, so the others are in both
-    prefixes.  `others` has how many shingles of a prefix are not in `postings`, any of which may be shared.
+    Two linked sets have `threshold * (a + b) / (100 + threshold)` shingles in common.  Those that aren't
+    in both prefixes all lie behind the prefix of one of the two, so there are at most as many as it has there.  `others` has how many shingles of a prefix are not in `postings`, any of which may be shared.
     """
     def behind(size: str) -> Column:
-        return F.ceil(F.col(size) * threshold / 100) - 1
+        return F.ceil(F.col(size) * threshold / 100) - 1 - F.floor(F.col(size) / SPARE)
 
     def similar(x: Column, y: Column) -> Column:
         return ((x["doc"] < y["doc"]) & (100 * x["size"] >= threshold * y["size"])
