@@ -172,8 +172,10 @@ def _bundles(docs: DataFrame, orders: _Orders, facts: DataFrame) -> DataFrame:
     shared = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(postings.join(shared, "shingle"), "shared-prefixes")
     few, many = shared.where(F.col("n") <= FEW), shared.where(F.col("n") > FEW)
-    return (_pairs(few, many.groupBy("doc").agg(F.count("*").alias("n")), orders.threshold)
-            .union(_common_bundles(many, orders.threshold)).join(facts.where("doc = class").select("doc"), "doc")
+    others = many.groupBy("doc").agg(F.count("*").alias("others"))
+    # Two documents that share none of the few's shingles have at least this many of the others' in common.
+    enough = many.join(others, "doc").where(F.col("others") >= F.floor(F.col("size") / SPARE))
+    return (_pairs(few, others, orders.threshold).union(_common_bundles(enough, orders.threshold)).join(facts.where("doc = class").select("doc"), "doc")
             .select("bundle", "doc", "size"))
 
 
