@@ -177,7 +177,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nda
     counts = counts[:, chosen]
     if not len(counts):
         return patterns[chosen], np.append(np.full(len(chosen) + 1, 3.0), -2.0)
-    return patterns[chosen], fit_linear(counts, label_model(counts > 0))
+    # A voter that never fires in the sample is still trusted: each has one more document of its own.
+    alone = np.eye(len(chosen), dtype=np.float32)
+    return patterns[chosen], fit_linear(np.vstack([counts, alone]), np.append(label_model(counts > 0), np.ones(len(alone))))
 
 
 def toxicity_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
