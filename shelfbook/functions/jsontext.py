@@ -14,7 +14,11 @@ def json_object(col: Column | str) -> Column:
     wins, as in most JSON readers.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.from_json(c, "map<string,string>")
+    # Read as the one element of an array, text after the object or a second object shows.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", strict)
+    whole = (F.size(found) == 1) & F.regexp_like(c, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
+    parsed = F.when(whole, F.get(found, F.lit(0)))
     keys = F.map_keys(parsed)
     entries = F.map_entries(parsed)
     last = F.filter(entries, lambda e, i: ~F.exists(

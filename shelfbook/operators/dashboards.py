@@ -224,7 +224,7 @@ def team_workload(sales_orders: DataFrame, returns: DataFrame, summary: DataFram
     pt = act.agg(F.count_if(F.col("partner_type") == "supplier").alias("suppliers"),
                  F.count_if(F.col("partner_type") == "customer").alias("customers"))
     docs = documents.filter(F.col("document_type") == "purchase").agg(
-        F.least(F.count(F.lit(1)), F.lit(10)).alias("recent_docs"))
+        F.count(F.lit(1)).alias("recent_docs"))
     row = o.crossJoin(r).crossJoin(low).crossJoin(buy).crossJoin(pt).crossJoin(docs)
     tiles = [("warehouse", "pending_review"), ("warehouse", "locked"),
              ("warehouse", "pending_returns"), ("warehouse", "low_stock"),

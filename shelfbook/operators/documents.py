@@ -18,16 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfbook.operators import admission
+from shelfbook.functions.text import clean_text
 from shelfbook.operators.audit import log_rows
 from shelfbook.operators.common import SUM_DEC, d28, zero
-from shelfbook.operators.ids import add_base
+from shelfbook.operators.ids import add_base, line_number
 from shelfbook.operators.postings import DEC, entry_rows, movement_rows, number, ts
 from shelfbook.operators.stock import on_hand
 from shelfbook.operators.versions import version_check
 from shelfbook.session import materialize
 
 DOCUMENT_TYPES = ("purchase", "sale")
-LINE_STRIDE = 1000
 
 
 @dataclass
@@ -88,7 +88,7 @@ def _postings(docs: DataFrame, movements: DataFrame, entries: DataFrame, as_of:
                      F.when(F.col("document_type") == "purchase", F.lit("purchase_in"))
                      .otherwise(F.lit("sale_out")).alias("movement_type")))
     lines = add_base(lines, movements, "_base")
-    mv = movement_rows(lines, F.col("_base") + F.col("seq") * LINE_STRIDE + F.col("pos"),
+    mv = movement_rows(lines, F.col("_base") + line_number(F.col("seq"), F.col("pos")),
                        number("SM" + prefix, as_of, F.col("seq"), F.col("pos") + 1),
                        F.col("document_type"), F.col("document_no"), F.lit(None).cast("string"),
                        as_of, document_id=F.col("document_id"), partner_id=F.col("partner_id"),
@@ -106,7 +106,7 @@ def _postings(docs: DataFrame, movements: DataFrame, entries: DataFrame, as_of:
 def _line_structs(documents: DataFrame, lines_col: str) -> Column:
     line_type = documents.schema["lines"].dataType.elementType
     return F.transform(lines_col, lambda x, i: F.struct(
-        (F.col("_base_line") + F.col("seq") * LINE_STRIDE + i).cast("long").alias("id"),
+        (F.col("_base_line") + line_number(F.col("seq"), i)).cast("long").alias("id"),
         x["item_id"].alias("item_id"), x["warehouse_id"].alias("warehouse_id"),
         x["quantity"].cast(DEC).alias("quantity"),
         F.coalesce(x["unit_price"], F.lit(0)).cast(DEC).alias("unit_price"),
@@ -119,7 +119,7 @@ def post_documents(requests: DataFrame, documents: DataFrame, movements: DataFra
     """Post documents (``seq, document_type, partner_id, document_no, source_channel,
     note, lines``; lines: ``item_id, warehouse_id, quantity, unit_price, note``)."""
     req = (requests.withColumn("_lines", _usable_lines(F.col("lines")))
-           .withColumn("document_no", F.coalesce(F.nullif(F.trim("document_no"), F.lit("")),
+           .withColumn("document_no", F.coalesce(F.nullif(clean_text(F.col("document_no")), F.lit("")),
                                                  F.when(F.col("document_type") == "purchase",
                                                         number("PO", as_of, F.col("seq")))
                                                  .otherwise(number("SO", as_of, F.col("seq"))))))
@@ -193,7 +193,7 @@ def amend_documents(requests: DataFrame, documents: DataFrame, movements: DataFr
                            "document_type", F.col("document_no").alias("_old_no"),
                            F.col("partner_id").alias("_old_partner"))
     req = (req.join(cur, "target_id", "left")
-           .withColumn("new_no", F.coalesce(F.nullif(F.trim("document_no"), F.lit("")),
+           .withColumn("new_no", F.coalesce(F.nullif(clean_text(F.col("document_no")), F.lit("")),
                                             F.col("_old_no")))
            .withColumn("partner_id", F.coalesce("partner_id", "_old_partner"))
            .withColumn("_lines", _usable_lines(F.col("lines"))))
@@ -349,7 +349,7 @@ def reverse_documents(requests: DataFrame, documents: DataFrame, movements: Data
                      F.when(F.col("document_type") == "purchase", F.lit("adjust_out"))
                      .otherwise(F.lit("return_in")).alias("movement_type")))
     lines = add_base(lines, movements, "_base")
-    mv = movement_rows(lines, F.col("_base") + F.col("seq") * LINE_STRIDE + F.col("pos"),
+    mv = movement_rows(lines, F.col("_base") + line_number(F.col("seq"), F.col("pos")),
                        number("SMV", as_of, F.col("seq"), F.col("pos") + 1), source_type,
                        F.col("reverse_no"), F.lit(None).cast("string"), as_of,
                        document_id=F.col("target_id"), partner_id=F.col("partner_id"),

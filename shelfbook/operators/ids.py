@@ -45,3 +45,9 @@ def add_base(df: DataFrame, table: DataFrame, alias: str, col: str = "id") -> Da
     """Cross join the one-row max id of ``table`` as column ``alias``."""
     base = max_id(table, col).withColumnRenamed(f"base_{col}", alias)
     return df.crossJoin(F.broadcast(base))
+
+
+def line_number(seq: Column, pos: Column) -> Column:
+    """A number of its own for line ``pos`` (from 0) of request ``seq`` (from 1), however many lines there are."""
+    seq, pos = seq.cast("long"), pos.cast("long")
+    return F.when(pos < seq, seq * seq + pos).otherwise(pos * pos + pos + seq)

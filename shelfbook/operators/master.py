@@ -69,7 +69,8 @@ def upsert_items(requests: DataFrame, products: DataFrame, warehouses: DataFrame
                | ~F.col("item_type").isin(*ITEM_TYPE_LABELS))
     known = products.select(F.col("id"), F.lit(True).alias("_exists"), "created_at",
                             "bom", F.col("is_producible").alias("_prod"),
-                            F.col("is_packaging").alias("_pack"))
+                            F.col("is_packaging").alias("_pack"),
+                            F.col("default_location_id").alias("_bin"), F.col("note").alias("_note"))
     req = req.join(known, "id", "left")
     valid = ~missing & (F.col("id").isNull() | F.col("_exists").isNotNull())
     req = _uniqueness(req, products, ["item_code"], valid)
@@ -93,7 +94,7 @@ def upsert_items(requests: DataFrame, products: DataFrame, warehouses: DataFrame
         F.coalesce(opt("unit"), F.lit(DEFAULT_UNIT)).alias("unit"), opt("sku").alias("sku"),
         opt("barcode").alias("barcode"), opt("spec").alias("spec"),
         F.coalesce("default_warehouse_id", "fallback_warehouse_id").alias("default_warehouse_id"),
-        F.lit(None).cast("long").alias("default_location_id"),
+        F.col("_bin").alias("default_location_id"),
         opt("platform_sku").alias("platform_sku"), F.col("supplier_id").cast("long"),
         _num("lead_days", "int").alias("lead_days"),
         F.coalesce("_prod", F.lit(False)).alias("is_producible"),
@@ -102,7 +103,7 @@ def upsert_items(requests: DataFrame, products: DataFrame, warehouses: DataFrame
         F.coalesce(F.col("is_active").cast("boolean"), F.lit(True)).alias("is_active"),
         _num("safety_stock").alias("safety_stock"), _num("purchase_price").alias("purchase_price"),
         _num("cost_price").alias("cost_price"), _num("sale_price").alias("sale_price"),
-        F.lit(None).cast("string").alias("note"), F.coalesce("created_at", now).alias("created_at"),
+        F.col("_note").alias("note"), F.coalesce("created_at", now).alias("created_at"),
         now.alias("updated_at"),
         F.coalesce("bom", F.array().cast(products.schema["bom"].dataType)).alias("bom"))
     return MasterChanges(verdicts, {"products": rows.select(*products.columns)})

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfbook.operators.ids import add_base
+from shelfbook.operators.ids import add_base, line_number
 
 DEC = "decimal(18,6)"
 
@@ -26,9 +26,15 @@ def stamp(as_of: datetime) -> str:
     return as_of.strftime("%Y%m%d%H%M%S")
 
 
+def padded(seq: Column) -> Column:
+    """A position as text of at least eight digits."""
+    digits = seq.cast("string")
+    return F.lpad(digits, F.greatest(F.lit(8), F.length(digits)), "0")
+
+
 def number(prefix: str, as_of: datetime, seq: Column, suffix: Column | None = None) -> Column:
     """A document or ledger number: prefix, run stamp, zero-padded position."""
-    parts = [F.lit(prefix + stamp(as_of)), F.lpad(seq.cast("string"), 8, "0")]
+    parts = [F.lit(prefix + stamp(as_of)), padded(seq)]
     if suffix is not None:
         parts += [F.lit("-"), suffix.cast("string")]
     return F.concat(*parts)
@@ -80,28 +86,29 @@ def ship_changes(shipped: DataFrame, sales_orders: DataFrame, movements: DataFra
                  carrier: Column, tracking: Column) -> dict[str, DataFrame]:
     """Ledger rows and order updates for accepted shipments (``seq, order_id``)."""
     now = ts(as_of)
-    picked = shipped.select("seq", "order_id", carrier.alias("_carrier"),
+    checked = F.col("warehouse_id") if "warehouse_id" in shipped.columns else F.lit(None)
+    picked = shipped.select("seq", "order_id", checked.cast("long").alias("_checked"), carrier.alias("_carrier"),
                             tracking.alias("_tracking"))
     orders = sales_orders.join(picked.withColumnRenamed("order_id", "id"), "id")
-    lines = orders.select("seq", F.col("id").alias("order_id"), "order_no", "warehouse_id",
+    lines = orders.select("seq", F.col("id").alias("order_id"), "order_no",
+                          F.coalesce("_checked", "warehouse_id").alias("warehouse_id"),
                           "customer_id", F.posexplode("lines").alias("pos", "l"))
     costs = products.select(F.col("id").alias("item_id"), F.col("cost_price").alias("unit_cost"))
-    stride = 1000
     issue = (add_base(lines.select("*", F.col("l.item_id").alias("item_id"),
                                    (-F.col("l.quantity")).alias("quantity"))
                       .join(costs, "item_id", "left"), movements, "_base")
              .withColumn("movement_type", F.lit("sale_out"))
              .withColumn("unit_cost", F.coalesce("unit_cost", F.lit(0).cast(DEC))))
     new_mv = movement_rows(
-        issue, F.col("_base") + F.col("seq") * stride + F.col("pos"),
-        F.concat(F.lit("SMS" + stamp(as_of)), F.lpad(F.col("seq").cast("string"), 8, "0"),
+        issue, F.col("_base") + line_number(F.col("seq"), F.col("pos")),
+        F.concat(F.lit("SMS" + stamp(as_of)), padded(F.col("seq")),
                  F.lit("-"), (F.col("pos") + 1).cast("string")),
         F.lit("sales_order"), F.col("order_no"), F.lit(None).cast("string"), as_of,
         partner_id=F.col("customer_id"))
     with_customer = add_base(orders.filter(F.col("customer_id").isNotNull()), entries, "_base")
     new_en = entry_rows(
         with_customer, F.col("_base") + F.col("seq"),
-        F.concat(F.lit("AES" + stamp(as_of)), F.lpad(F.col("seq").cast("string"), 8, "0")),
+        F.concat(F.lit("AES" + stamp(as_of)), padded(F.col("seq"))),
         F.col("customer_id"), F.lit("receivable"), F.lit("increase"),
         F.col("total_amount"), F.lit("sales_order"), F.col("order_no"),
         F.lit(None).cast("string"), as_of)

@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfbook.operators import admission
+from shelfbook.functions.text import clean_text
 from shelfbook.operators.audit import log_rows
 from shelfbook.operators.catalog import bom_lines
 from shelfbook.operators.common import SUM_DEC, d28, default_warehouse_id, zero
-from shelfbook.operators.ids import add_base
+from shelfbook.operators.ids import add_base, line_number
 from shelfbook.operators.postings import DEC, movement_rows, number, ts
 from shelfbook.operators.stock import on_hand
 from shelfbook.session import materialize
 
 DEFAULT_TYPE = "成品组装"  # production type of a run form without one
-LINE_STRIDE = 1000
 
 
 @dataclass
@@ -42,7 +42,7 @@ def post_production(requests: DataFrame, products: DataFrame, movements: DataFra
     fb = F.broadcast(default_warehouse_id(warehouses))
     req = (requests.crossJoin(fb)
            .withColumn("warehouse_id", F.coalesce("warehouse_id", "fallback_warehouse_id"))
-           .withColumn("production_no", F.coalesce(F.nullif(F.trim("production_no"), F.lit("")),
+           .withColumn("production_no", F.coalesce(F.nullif(clean_text(F.col("production_no")), F.lit("")),
                                                    number("PD", as_of, F.col("seq")))))
     known = products.select(F.col("id").alias("finished_item_id"),
                             F.col("cost_price").alias("_cost"), F.lit(True).alias("_known"))
@@ -115,7 +115,7 @@ def post_production(requests: DataFrame, products: DataFrame, movements: DataFra
                .drop("quantity").withColumnRenamed("quantity_out", "quantity")
                .withColumn("movement_type", F.lit("consume_out"))
                .withColumn("unit_cost", F.lit(0).cast(DEC)))
-    out_mv = movement_rows(consume, F.col("_base") + F.col("seq") * LINE_STRIDE + F.col("pos"),
+    out_mv = movement_rows(consume, F.col("_base") + line_number(F.col("seq"), F.col("pos")),
                            number("SMC", as_of, F.col("seq"), F.col("pos")),
                            F.lit("production"), F.col("production_no"), F.lit(None).cast("string"),
                            as_of, created_by="production")
@@ -123,7 +123,7 @@ def post_production(requests: DataFrame, products: DataFrame, movements: DataFra
                .withColumn("item_id", F.col("finished_item_id"))
                .withColumn("movement_type", F.lit("production_in"))
                .withColumn("unit_cost", F.coalesce("_cost", F.lit(0).cast(DEC))))
-    in_mv = movement_rows(receive, F.col("_base") + F.col("seq") * LINE_STRIDE,
+    in_mv = movement_rows(receive, F.col("_base") + line_number(F.col("seq"), F.lit(0)),
                           number("SMC", as_of, F.col("seq"), F.lit(0)), F.lit("production"),
                           F.col("production_no"), F.lit(None).cast("string"), as_of,
                           created_by="production")

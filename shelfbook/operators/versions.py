@@ -4,7 +4,7 @@ A change request quotes the ``row_version`` it was prepared against.  It is
 refused when the target row is missing, when the quoted version is not an
 integer, or when it differs from the stored version; a blank version skips
 the check.  Within one batch only the first request per target (by
-``seq``) may change it, since each accepted change raises the version the
+``seq``) that passes these checks may change it, since each accepted change raises the version the
 next one would have to quote; later ones are refused as ``conflict`` and can
 be resubmitted.
 """
@@ -27,12 +27,15 @@ def version_check(requests: DataFrame, current: DataFrame, target_col: str = "ta
     text = clean_text(F.col(version_col).cast("string"))
     quoted = text.try_cast("long")
     joined = requests.join(cur, F.col(target_col) == F.col("_tid"), "left")
-    first = requests.groupBy(target_col).agg(F.min("seq").alias("_first_seq"))
-    reason: Column = (F.when(F.col("_tid").isNull(), F.lit("not_found"))
+    own: Column = (F.when(F.col("_tid").isNull(), F.lit("not_found"))
                       .when((text != "") & quoted.isNull(), F.lit("bad_version"))
-                      .when((text != "") & (quoted != F.col("_cur_version")), F.lit("stale"))
-                      .when(F.col("seq") > F.col("_first_seq"), F.lit("conflict")))
-    return (joined.join(first, target_col, "left").withColumn("version_reason", reason)
+                      .when((text != "") & (quoted != F.col("_cur_version")), F.lit("stale")))
+    joined = joined.withColumn("_own", own)
+    first = (joined.where("_own is null").groupBy(F.col(target_col).alias("_first_target"))
+             .agg(F.min("seq").alias("_first_seq")))
+    reason = F.coalesce("_own", F.when(F.col("seq") > F.col("_first_seq"), F.lit("conflict")))
+    return (joined.join(first, F.col(target_col) == F.col("_first_target"), "left")
+            .withColumn("version_reason", reason).drop("_own", "_first_target")
             .drop("_tid", "_first_seq"))
 
 

@@ -8,7 +8,7 @@ number, cancel pending orders left untouched for too long.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,18 +56,15 @@ def ship_orders(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Da
                               t["account_entries"], t["warehouses"], as_of).verdicts
 
 
-def cancel_orders(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
-                  max_age_days: int = 90) -> DataFrame:
-    """Cancel pending orders and void locked ones older than ``max_age_days``.
+def cancel_orders(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Cancel pending orders and void locked ones.
 
     A void quotes the version read with the order, as a user's screen would.
     """
     t = Tables(spark, folder)
     so = t["sales_orders"]
-    old = so.filter(F.col("status").isin(*orders.OPEN_STATUSES)
-                    & (F.col("created_at") < F.lit(as_of - timedelta(days=max_age_days))
-                       .cast("timestamp_ntz")))
-    requests = _in_arrival_order(old.select(
+    open_orders = so.filter(F.col("status").isin(*orders.OPEN_STATUSES))
+    requests = _in_arrival_order(open_orders.select(
         "id", "created_at", F.when(F.col("status") == "locked", "void").otherwise("cancel")
         .alias("action"), F.col("row_version").cast("string").alias("expected_version")))
     return orders.cancel_orders(requests, so, as_of).verdicts

@@ -37,7 +37,9 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Text of a cell, without the phonetic guides that some cells carry."""
+    guides = {id(t) for guide in node.iter(f"{{{_NS['m']}}}rPh") for t in guide.iter()}
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t") if id(t) not in guides)
 
 
 def _active_sheet_path(z: zipfile.ZipFile) -> str:

@@ -32,18 +32,15 @@ def D(x) -> Decimal:
 
 
 def products(spark):
-    # made-up catalog for the tests: a material, a finished product and a packaging item
-    return frame(spark, "products", [
-        dict(id=1, item_code="WL001", item_name="steel sheet", item_type="material",
-             unit="pc", is_active=True, is_producible=False, is_packaging=False,
-             is_sellable=False, safety_stock=0, purchase_price=5, cost_price=5, sale_price=0,
-             lead_days=0, default_warehouse_id=1, created_at=T0, updated_at=T0),
-        dict(id=2, item_code="CP001", item_name="finished lamp", item_type="finished",
-             sku="SKU001", unit="pc", is_active=True, is_producible=True, is_packaging=False,
-             is_sellable=True, safety_stock=5, purchase_price=0, cost_price=60, sale_price=99,
-             lead_days=3, default_warehouse_id=1, created_at=T0, updated_at=T0,
-             bom=[dict(id=1, component_item_id=1, quantity=D(1), note=None, created_at=T0)]),
-    ])
+    """Made up for the tests: a part that isn't sold, and a product made of it with a safety stock."""
+    common = dict(unit="pc", is_active=True, is_packaging=False, safety_stock=0, lead_days=0,
+                  default_warehouse_id=1, created_at=T0, updated_at=T0)
+    part = dict(common, id=1, item_code="PART-OAK", item_name="oak board", item_type="material",
+                is_producible=False, is_sellable=False, purchase_price=7, cost_price=7, sale_price=0)
+    made = dict(common, id=2, item_code="SHELF-3", item_name="wall shelf", item_type="finished", sku="WS3",
+                is_producible=True, is_sellable=True, purchase_price=0, cost_price=22, sale_price=45,
+                safety_stock=2, bom=[dict(id=1, component_item_id=1, quantity=D(1), note=None, created_at=T0)])
+    return frame(spark, "products", [part, made])
 
 
 def warehouses(spark):
