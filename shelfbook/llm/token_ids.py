@@ -7,6 +7,8 @@ white space, so a text may be cut there and its pieces encoded alone.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,11 @@ from shelfbook.llm.shingles import chunk_hashes, text_slices
 #: Distinct pieces that a worker holds twice at most: the latest ones, and those before them.
 REMEMBERED = 500_000
 SLICE_BYTES = 4 << 20
+#: Letters that lower-casing and composing leave as one letter each.
+LETTERS = "".join(filter(str.isalpha, map(chr, [*range(65, 123), *range(192, 256)])))
+#: Marks that never belong to the word before them; an apostrophe may.
+MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
+_PLAIN_WORD = re.compile(f"( ?[{LETTERS}]+)([{re.escape(MARKS)}]?)")
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -34,14 +41,30 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[int, bytes] = {}
         self.older: dict[int, bytes] = {}
+        self.model = self.tokenizer.model
+        # How the model spells each letter, and the space before a word.
+        self.spelling = {ord(c): "".join(self._words(c)) for c in LETTERS}
+        self.spelling[ord(" ")] = self._words(" a")[0].removesuffix(self.spelling[ord("a")])
+        self.marks = {c: self._ids(self._words(c)) for c in MARKS} | {"": b""}
+
+    def _words(self, piece: str) -> list[str]:
+        """The words that the model gets to see of a piece."""
+        if self.tokenizer.normalizer:
+            piece = self.tokenizer.normalizer.normalize_str(piece)
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)]
+
+    def _ids(self, words: list[str]) -> bytes:
+        return array("I", [token.id for word in words for token in self.model.tokenize(word)]).tobytes()
 
     def _encode_piece(self, piece: str) -> bytes:
-        """What `Tokenizer.encode` does to a piece in which no string is a special token."""
-        whole = self.tokenizer
-        if whole.normalizer:
-            piece = whole.normalizer.normalize_str(piece)
-        return np.array([token.id for word, _ in whole.pre_tokenizer.pre_tokenize_str(piece)
-                         for token in whole.model.tokenize(word)], np.uint32).tobytes()
+        """What `Tokenizer.encode` does to a piece in which no string is a special token.
+
+        Most pieces are one word of plain letters, which needs no search for words.
+        """
+        plain = _PLAIN_WORD.fullmatch(piece)
+        if plain:
+            return self._ids([plain[1].translate(self.spelling)]) + self.marks[plain[2]]
+        return self._ids(self._words(piece))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as uint32; none for a null or empty text."""

@@ -99,7 +99,7 @@ def test_leaks_are_found_in_whole_texts(spark):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encoded_alone_give_the_ids_of_the_whole_text(name):
-    parts = ["a", "Bc", " ", "  ", "\n", "\t", "　", " ", "é", "́", "Σ", "'s", "'", "12", "<|endoftext|>", "😀", ".", "!!"]
+    parts = ["a", "Bc", " ", "  ", "\n", "\t", "　", " ", "é", "É.", "ß", "÷", "́", "Σ", "'s", "'", "12", "<|endoftext|>", "😀", ".", "!!"]
     drawn = np.random.default_rng(3)
     odd = ["".join(drawn.choice(parts, drawn.integers(0, 12))) for _ in range(3000)]
     whole = Tokenizer.from_file(tokenizer_file(name))
