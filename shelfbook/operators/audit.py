@@ -36,10 +36,10 @@ def movement_history(movements: DataFrame) -> DataFrame:
                        F.format_string("%s %s", F.col("movement_type"),
                                        F.col("quantity").cast("string")),
                        F.coalesce("created_by", F.lit("")), F.col("created_at"))
-    updated = log_rows(movements.filter(F.col("row_version") > F.when(
-                           F.col("status") == "voided", 1).otherwise(0)),
-                       "stock_movement", F.col("id"), "update", "stock movement edited",
-                       F.format_string("version %d", F.col("row_version")),
+    edits = F.col("row_version") - F.when(F.col("status") == "voided", 1).otherwise(0)
+    steps = movements.filter(edits > 0).withColumn("_step", F.explode(F.sequence(F.lit(1), edits.cast("int"))))
+    updated = log_rows(steps, "stock_movement", F.col("id"), "update", "stock movement edited",
+                       F.format_string("version %d", F.col("_step")),
                        F.coalesce("created_by", F.lit("")),
                        F.coalesce("updated_at", "created_at"))
     voided = log_rows(movements.filter(F.col("status") == "voided"), "stock_movement",

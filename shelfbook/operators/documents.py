@@ -24,7 +24,7 @@ from shelfbook.operators.common import SUM_DEC, d28, zero
 from shelfbook.operators.ids import add_base, line_number
 from shelfbook.operators.postings import DEC, entry_rows, movement_rows, number, ts
 from shelfbook.operators.stock import on_hand
-from shelfbook.operators.versions import version_check
+from shelfbook.operators.versions import first_claims, version_check
 from shelfbook.session import materialize
 
 DOCUMENT_TYPES = ("purchase", "sale")
@@ -186,7 +186,8 @@ def amend_documents(requests: DataFrame, documents: DataFrame, movements: DataFr
     (by document id or by source type and number) and entries (by source)
     are deleted and the document is posted again at ``as_of``.  A sale is
     checked against on hand with its old movements given back; a purchase
-    edit has no stock check.
+    edit has no stock check.  Of several valid edits to one number, only the
+    first may take it.
     """
     req = version_check(requests.withColumnRenamed("document_id", "target_id"), documents)
     cur = documents.select(F.col("id").alias("target_id"), F.col("status").alias("_status"),
@@ -206,7 +207,8 @@ def amend_documents(requests: DataFrame, documents: DataFrame, movements: DataFr
         F.when(F.col("_holder").isNotNull() & (F.col("_holder") != F.col("target_id")),
                F.lit("duplicate_document_no")),
         F.when(F.size("_lines") == 0, F.lit("no_lines")))
-    req = req.withColumn("_pre", pre)
+    req = first_claims(req.withColumn("_pre", pre), ["document_type", "new_no"],
+                       "duplicate_document_no", "_pre")
     cand = req.filter(F.col("_pre").isNull())
     old_mv = (movements.join(cand.select(F.col("target_id").alias("document_id")),
                              "document_id", "left_semi")

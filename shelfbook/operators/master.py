@@ -143,7 +143,7 @@ def register_sites(requests: DataFrame, warehouses: DataFrame, as_of: datetime)
     """Insert warehouses and bins (``seq, warehouse_name, location_code, note``).
 
     A blank warehouse name is refused; a new name creates a warehouse, a
-    known one is reused.  A non-blank bin code unique within its warehouse is
+    known one is reused for a new bin and refused without one.  A non-blank bin code unique within its warehouse is
     added.  When there is no warehouse at all, the default pair is seeded
     first.  Returns the re-stated warehouse rows with their bins.
     """
@@ -165,11 +165,11 @@ def register_sites(requests: DataFrame, warehouses: DataFrame, as_of: datetime)
            .withColumn("location_code", _text("location_code")))
     by_name = sites.groupBy(F.col("name").alias("warehouse_name")).agg(
         F.min("id").alias("warehouse_id"))
-    req = req.join(by_name, "warehouse_name", "left")
+    req = req.join(by_name, "warehouse_name", "left").withColumn("_known", F.col("warehouse_id").isNotNull())
     new_wh = (req.filter((F.col("warehouse_name") != "") & F.col("warehouse_id").isNull())
               .groupBy("warehouse_name").agg(F.min("seq").alias("_first")))
     new_wh = add_base(new_wh, sites, "_base").withColumn("_new_id", F.col("_base") + F.col("_first"))
-    req = (req.join(new_wh.select("warehouse_name", "_new_id"), "warehouse_name", "left")
+    req = (req.join(new_wh.select("warehouse_name", "_new_id", "_first"), "warehouse_name", "left")
            .withColumn("warehouse_id", F.coalesce("warehouse_id", "_new_id")))
     bins = (sites.select(F.col("id").alias("warehouse_id"), F.explode("locations").alias("l"))
             .select("warehouse_id", F.col("l.location_code").alias("location_code"),
@@ -179,6 +179,8 @@ def register_sites(requests: DataFrame, warehouses: DataFrame, as_of: datetime)
                  .groupBy("warehouse_id", "location_code").agg(F.min("seq").alias("_first_bin")))
     req = req.join(first_bin, ["warehouse_id", "location_code"], "left")
     reason = (F.when(F.col("warehouse_name") == "", F.lit("missing_name"))
+              .when((F.col("location_code") == "") & (F.col("_known") | (F.col("_first") < F.col("seq"))),
+                    F.lit("duplicate_warehouse"))
               .when((F.col("location_code") != "")
                     & (F.col("_bin_exists") | (F.col("_first_bin") < F.col("seq"))),
                     F.lit("duplicate_location")))

@@ -21,7 +21,7 @@ from shelfbook.operators.audit import log_rows
 from shelfbook.operators.finance import ledger_snapshot
 from shelfbook.operators.ids import add_base
 from shelfbook.operators.postings import DEC, entry_rows, number, ts
-from shelfbook.operators.versions import version_check
+from shelfbook.operators.versions import first_claims, version_check
 
 PAYMENT_KINDS = {
     # kind -> (account type, default note)
@@ -204,8 +204,8 @@ def revise_settlements(requests: DataFrame, settlements: DataFrame, as_of: datet
 
     ``requests``: ``seq, settlement_id, expected_version, action
     ('edit'|'void')`` plus the edit fields of :func:`post_settlements`.  An
-    edit recomputes net and keeps numbers unique; a void sets 'voided' and
-    ``VOID-<no>``.
+    edit recomputes net and keeps numbers unique, also among the edits of one
+    batch; a void sets 'voided' and ``VOID-<no>``.
     """
     req = version_check(requests.withColumnRenamed("settlement_id", "target_id"), settlements)
     cur = settlements.select(F.col("id").alias("target_id"), F.col("status").alias("_status"),
@@ -223,7 +223,9 @@ def revise_settlements(requests: DataFrame, settlements: DataFrame, as_of: datet
         F.when(~F.col("action").isin("edit", "void"), F.lit("bad_action")),
         F.when(is_edit & F.col("_holder").isNotNull() & (F.col("_holder") != F.col("target_id")),
                F.lit("duplicate_settlement_no")))
-    judged = req.withColumn("reason", reason).withColumn("net_amount", _net())
+    judged = first_claims(req.withColumn("reason", reason)
+                          .withColumn("_claimed_no", F.when(is_edit, F.col("new_no"))),
+                          ["_claimed_no"], "duplicate_settlement_no").withColumn("net_amount", _net())
     verdicts = judged.select("seq", F.col("target_id").alias("settlement_id"), "action",
                              F.when(F.col("reason").isNull(),
                                     F.when(is_edit, "amended").otherwise("voided"))

@@ -18,16 +18,18 @@ from shelfbook.functions.text import clean_text
 
 
 def version_check(requests: DataFrame, current: DataFrame, target_col: str = "target_id",
-                  version_col: str = "expected_version") -> DataFrame:
+                  version_col: str = "expected_version", required: bool = False) -> DataFrame:
     """Add ``version_reason`` (null when the request may proceed) to each request.
 
-    ``current`` holds ``id`` and ``row_version`` of the target table.
+    ``current`` holds ``id`` and ``row_version`` of the target table.  With
+    ``required``, a blank version is refused instead of skipping the check.
     """
     cur = current.select(F.col("id").alias("_tid"), F.col("row_version").alias("_cur_version"))
-    text = clean_text(F.col(version_col).cast("string"))
+    text = F.coalesce(clean_text(F.col(version_col).cast("string")), F.lit(""))
     quoted = text.try_cast("long")
     joined = requests.join(cur, F.col(target_col) == F.col("_tid"), "left")
     own: Column = (F.when(F.col("_tid").isNull(), F.lit("not_found"))
+                      .when(F.lit(required) & (text == ""), F.lit("missing_version"))
                       .when((text != "") & quoted.isNull(), F.lit("bad_version"))
                       .when((text != "") & (quoted != F.col("_cur_version")), F.lit("stale")))
     joined = joined.withColumn("_own", own)
@@ -39,16 +41,28 @@ def version_check(requests: DataFrame, current: DataFrame, target_col: str = "ta
             .drop("_tid", "_first_seq"))
 
 
+def first_claims(requests: DataFrame, keys: list[str], taken: str, reason: str = "reason") -> DataFrame:
+    """Refuse as ``taken`` all but the first (by ``seq``) open request for the same ``keys``.
+
+    Open requests have no ``reason`` yet; a null key claims nothing.
+    """
+    first = requests.where(F.col(reason).isNull()).groupBy(*keys).agg(F.min("seq").alias("_claimed_by"))
+    return (requests.join(first, keys, "left")
+            .withColumn(reason, F.coalesce(reason, F.when(F.col("seq") > F.col("_claimed_by"), F.lit(taken))))
+            .drop("_claimed_by"))
+
+
 def reject_stale_changes(requests: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Verdict per change request over several tables.
 
     ``requests`` holds ``seq, table, target_id, expected_version``; ``targets``
     maps each table name to its current rows.  Returns ``seq, table,
-    target_id, expected_version, current_version, status, reason``.
+    target_id, expected_version, current_version, status, reason``.  Every
+    request must quote a version here.
     """
     out = None
     for name, table in targets.items():
-        part = version_check(requests.filter(F.col("table") == name), table)
+        part = version_check(requests.filter(F.col("table") == name), table, required=True)
         part = part.select("seq", "table", "target_id",
                            F.col("expected_version").cast("string").alias("expected_version"),
                            F.col("_cur_version").alias("current_version"),

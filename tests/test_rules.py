@@ -5,11 +5,14 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from shelfbook.functions.jsontext import json_object
+from shelfbook.operators.audit import movement_history
 from shelfbook.operators.ids import line_number
-from shelfbook.operators.orders import create_orders
+from shelfbook.operators.master import register_sites
+from shelfbook.operators.orders import amend_orders, create_orders
+from shelfbook.operators.payments import revise_settlements
 from shelfbook.operators.postings import number
-from shelfbook.operators.versions import version_check
-from tests.helpers import empty, warehouses
+from shelfbook.operators.versions import reject_stale_changes, version_check
+from tests.helpers import D, T0, empty, frame, movements, warehouses
 
 AS_OF = datetime(2026, 7, 1)
 
@@ -51,3 +54,55 @@ def test_only_one_whole_json_object_is_one(spark):
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(bodies)], "i int, body string")
     found = {r.i: r.m for r in rows.select("i", json_object("body").alias("m")).collect()}
     assert found == {i: None for i in range(13)} | {0: {"a": "1"}, 1: {"a": "1"}, 11: {}, 12: {"a": "y"}}
+
+
+def test_a_change_must_quote_a_version(spark):
+    stored = spark.createDataFrame([(1, 0)], "id long, row_version int")
+    asked = spark.createDataFrame([(1, "t", 1, ""), (2, "t", 1, None), (3, "t", 1, "0")],
+                                  "seq long, table string, target_id long, expected_version string")
+    found = {r.seq: r.reason for r in reject_stale_changes(asked, {"t": stored}).collect()}
+    assert found == {1: "missing_version", 2: "missing_version", 3: None}
+
+
+def test_two_settlements_never_take_one_number(spark):
+    stored = frame(spark, "platform_settlements", [
+        dict(id=i, settlement_no=f"S{i}", status="active", row_version=0, created_at=T0) for i in (1, 2, 3)])
+    asked = spark.createDataFrame(
+        [(1, 1, "0", "edit", "NEW"), (2, 2, "0", "edit", "NEW"), (3, 3, "0", "void", "NEW")],
+        "seq long, settlement_id long, expected_version string, action string, settlement_no string")
+    for name in ("platform", "settled_at", "note"):
+        asked = asked.withColumn(name, F.lit(""))
+    for name in ("amount", "commission", "freight", "refund_amount"):
+        asked = asked.withColumn(name, F.lit(1))
+    found = {r.seq: r.reason for r in revise_settlements(asked, stored, AS_OF).verdicts.collect()}
+    assert found == {1: None, 2: "duplicate_settlement_no", 3: None}
+
+
+def test_edited_orders_give_back_locks_and_share_no_number(spark):
+    def order(i, item, quantity):
+        return dict(id=i, order_no=f"O{i}", status="locked", row_version=0, warehouse_id=1, created_at=T0, locks=[dict(
+            id=i, item_id=item, warehouse_id=1, quantity=D(quantity), status="locked", created_at=T0, released_at=None)])
+
+    stored = frame(spark, "sales_orders", [order(1, 1, 5), order(2, 2, 1), order(3, 2, 1)])
+    stock = movements(spark, [(1, 1, 5, "adjust_in", "manual"), (2, 1, 3, "adjust_in", "manual")])
+    line = "array<struct<item_id:long,quantity:decimal(18,6),sale_price:decimal(18,6)>>"
+    asked = spark.createDataFrame(
+        [(1, 1, "0", "NEW", [(2, D(1), D(1))]), (2, 2, "0", "", [(1, D(5), D(1))]), (3, 3, "0", "NEW", [(2, D(1), D(1))])],
+        f"seq long, order_id long, expected_version string, order_no string, lines {line}")
+    found = {r.seq: r.reason for r in amend_orders(asked, stored, stock, warehouses(spark), AS_OF).verdicts.collect()}
+    assert found == {1: None, 2: None, 3: "duplicate_order_no"}
+
+
+def test_a_warehouse_is_registered_once(spark):
+    asked = spark.createDataFrame([(1, "main", "", ""), (2, "north", "", ""), (3, "north", "", ""), (4, "north", "B1", ""),
+                                   (5, "main", "A-01", ""), (6, " ", "", "")],
+                                  "seq long, warehouse_name string, location_code string, note string")
+    found = {r.seq: r.reason for r in register_sites(asked, warehouses(spark), AS_OF).verdicts.collect()}
+    assert found == {1: "duplicate_warehouse", 2: None, 3: "duplicate_warehouse", 4: None, 5: "duplicate_location",
+                     6: "missing_name"}
+
+
+def test_every_edit_of_a_movement_has_a_log_row(spark):
+    rows = movements(spark, [(1, 1, 3, "adjust_in", "manual")]).withColumn("row_version", F.lit(3))
+    assert sorted((r.action, r.detail) for r in movement_history(rows).where("action = 'update'").collect()) == [
+        ("update", "version 1"), ("update", "version 2"), ("update", "version 3")]
