@@ -89,6 +89,36 @@ def test_nearly_equal_long_lines_are_one(spark):
 
 def test_leaks_are_found_in_whole_texts(spark):
     items = [" ".join(words(50 + i, 25)).capitalize() + "?\n" + " ".join(words(80 + i, 3)) for i in range(30)]
+def edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_lines_are_grouped_as_by_all_pairs(spark):
+    drawn, made = np.random.default_rng(4), []
+    for n in (5, 7, 8, 11, 12, 20, 31, 40):
+        for k in range(6):
+            base = words(1000 * n + k, n)
+            made.append(base)
+            for _ in range(5):
+                line = list(base)
+                for at in drawn.integers(0, n - 2, drawn.integers(1, n // 3 + 2)):
+                    line[at:at + 1] = [[], ["new"], [line[at], "more"]][drawn.integers(0, 3)]
+                made.append(line)
+    made = [made[i] for i in drawn.permutation(len(made)) if len(made[i]) >= 5]
+    first = list(range(len(made)))
+    links = [(a, b) for b in first for a in range(b) if edits(made[a], made[b]) <= max(len(made[a]), len(made[b])) // 4]
+    for _ in made:
+        for a, b in links:
+            first[a] = first[b] = min(first[a], first[b])
+    found = drop_repeated_lines(table(spark, {i: " ".join(x) for i, x in enumerate(made)})).collect()
+    assert {r.doc_id for r in found if not r.removed_lines} == set(first) and len(set(first)) < len(made) - 50
+
+
     bench = spark.createDataFrame([*enumerate(items), (30, None), (31, "")], "item_id long, text string")
     docs = table(spark, {1: " ".join(words(1, 9000)) + " " + items[3].upper() + " " + " ".join(words(2, 50)), 2: items[29],
                          3: " ".join(words(3, 500)), 4: None, 5: items[4].split("?")[0][:60]})
