@@ -300,6 +300,9 @@ def document_components(spark, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents of which no near duplicate has a smaller id, with all their columns."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """The documents of which no near duplicate has a smaller id, with all their columns.
+
+    Documents without an id are not compared and stay.
+    """
+    dropped = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped"))
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")

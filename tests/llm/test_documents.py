@@ -69,6 +69,8 @@ def test_one_of_each_group_stays(spark):
     docs = table(spark, {1: " ".join(words(1, 40)), 2: " ".join(words(1, 40)), 3: None, 4: None})
     kept = without_near_duplicates(docs)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4] and kept.columns == docs.columns
+    unnamed = table(spark, {None: " ".join(words(1, 40))})
+    assert sorted(r.doc_id or 0 for r in without_near_duplicates(docs.union(unnamed)).collect()) == [0, 1, 3, 4]
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
