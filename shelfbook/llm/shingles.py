@@ -76,7 +76,7 @@ def chunk_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """
     begins = _is_space(data)
     at = np.flatnonzero(begins)
-    one, two, three = (np.where(at >= k, data[at - k], 0) for k in (1, 2, 3)) if len(at) else [np.empty(0, np.uint8)] * 3
+    one, two, three = (np.where(at >= k, data[np.maximum(at - k, 0)], 0) for k in (1, 2, 3)) if len(at) else [np.empty(0, np.uint8)] * 3
     # U+0085, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F and U+3000
     wide = (((two == 0xC2) & ((one == 0x85) | (one == 0xA0))) | ((three == 0xE1) & (two == 0x9A) & (one == 0x80))
             | ((three == 0xE2) & (two == 0x80) & ((one <= 0x8A) | (one == 0xA8) | (one == 0xA9) | (one == 0xAF)))

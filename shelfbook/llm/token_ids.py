@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shelfbook.llm.shingles import chunk_hashes, text_slices
@@ -42,6 +43,12 @@ class WordEncoder:
         self.known: dict[int, bytes] = {}
         self.older: dict[int, bytes] = {}
         self.model = self.tokenizer.model
+        #: Strings with an id of their own wherever they stand in a text.
+        self.added = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        if any(x.normalized or x.single_word or x.lstrip or x.rstrip
+               for x in self.tokenizer.get_added_tokens_decoder().values()):
+            raise ValueError(f"{path} has added tokens that are not matched as they are written")
+        self.added_pattern = "|".join(re.escape(x) for x in sorted(self.added, key=len, reverse=True))
         # How the model spells each letter, and the space before a word.
         self.spelling = {ord(c): "".join(self._words(c)) for c in LETTERS}
         self.spelling[ord(" ")] = self._words(" a")[0].removesuffix(self.spelling[ord("a")])
@@ -68,6 +75,25 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as uint32; none for a null or empty text."""
+        marked = np.zeros(len(texts), bool)
+        for token in self.added:
+            marked |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        begin = 0
+        for at in np.flatnonzero(marked).tolist():
+            yield from self._encode_plain(texts.slice(begin, at - begin))
+            yield self._encode_marked(texts[at].as_py())
+            begin = at + 1
+        yield from self._encode_plain(texts.slice(begin))
+
+    def _encode_marked(self, text: str) -> np.ndarray:
+        """The ids of a text with added tokens; what stands between them is encoded as texts of their own."""
+        pieces = re.split(f"({self.added_pattern})", text)
+        ids = list(self._encode_plain(pa.array(pieces[::2], pa.large_string())))
+        own = [np.array([self.added[token]], np.uint32) for token in pieces[1::2]]
+        return np.concatenate([x for pair in zip(ids, [*own, np.empty(0, np.uint32)], strict=True) for x in pair])
+
+    def _encode_plain(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of texts without added tokens."""
         for _, data, offsets in text_slices(texts, SLICE_BYTES):
             hashes, begins, ends, at = chunk_hashes(data, offsets)
             distinct = np.sort(hashes)

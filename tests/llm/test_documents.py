@@ -135,7 +135,6 @@ def test_words_encoded_alone_give_the_ids_of_the_whole_text(name):
     drawn = np.random.default_rng(3)
     odd = ["".join(drawn.choice(parts, drawn.integers(0, 12))) for _ in range(3000)]
     whole = Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
     found = list(encoder(tokenizer_file(name)).encode(pa.array([*odd, None])))
     assert [x.tolist() for x in found] == [x.ids for x in whole.encode_batch([*odd, ""], add_special_tokens=False)]
 
