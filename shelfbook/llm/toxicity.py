@@ -3,7 +3,9 @@
 Voters look for beginnings of words: a short lexicon of insults, and patterns
 found in labelled documents.  A generative label model estimates from the
 votes alone how often each voter is right and discounts voters that fire
-together; a logistic regression on vote counts learns its posterior labels.
+together.  A logistic regression learns its posterior labels, and that
+documents labelled clean are clean, from the votes in relation to the length of
+a text: one harsh word in a long text says little.
 """
 
 from __future__ import annotations
@@ -28,10 +30,14 @@ CANDIDATES = 3_000
 VOTERS = 200
 #: Patterns that should fire in each labelled toxic document.
 COVER = 2
+#: Share of toxic ones that the labelled documents with a pattern must have.
+PRECISION = 0.9
+#: A vote counts in full in texts of up to so many words, and less in longer ones.
+SPAN = 50
 
 
-def _beginnings(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Yield (first text, texts, hashes of word beginnings, their text) for slices of the texts."""
+def _beginnings(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield (first text, words of each text, hashes of word beginnings, their text) for slices of the texts."""
     for first, data, offsets in text_slices(texts):
         if not len(data):
             continue
@@ -41,7 +47,7 @@ def _beginnings(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         long_enough = [ends - begins >= n for n in PATTERN_BYTES]
         starts = np.concatenate([begins[x] for x in long_enough])
         stops = np.concatenate([begins[x] + n for x, n in zip(long_enough, PATTERN_BYTES, strict=True)])
-        yield first, len(offsets) - 1, span_hashes(data, starts, stops), np.concatenate([owner[x] for x in long_enough])
+        yield first, np.bincount(owner, minlength=len(offsets) - 1), span_hashes(data, starts, stops), np.concatenate([owner[x] for x in long_enough])
 
 
 def _lexicon_patterns() -> np.ndarray:
@@ -51,13 +57,13 @@ def _lexicon_patterns() -> np.ndarray:
 
 
 def count_votes(texts: pa.Array, patterns: np.ndarray) -> np.ndarray:
-    """How often each of the sorted patterns begins a word of each text."""
+    """How often each of the sorted patterns begins a word of each text, for every SPAN words of longer texts."""
     votes = np.zeros((len(texts), len(patterns)), np.float32)
     if len(patterns):
-        for first, _, hashes, owner in _beginnings(texts):
+        for first, words, hashes, owner in _beginnings(texts):
             at = np.minimum(np.searchsorted(patterns, hashes), len(patterns) - 1)
             hit = patterns[at] == hashes
-            np.add.at(votes, (owner[hit] + first, at[hit]), 1)
+            np.add.at(votes, (owner[hit] + first, at[hit]), np.minimum(1, SPAN / words[owner[hit]]))
     return votes
 
 
@@ -82,12 +88,12 @@ def _candidates(sample: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch.column(1).to_numpy() == 1
-            for first, n, hashes, owner in _beginnings(batch.column(0)):
+            for first, words, hashes, owner in _beginnings(batch.column(0)):
                 order = np.lexsort((owner, hashes))
                 hashes, owner = hashes[order], owner[order]
                 new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])))[:len(hashes)]
                 found, which = np.unique(hashes[new], return_inverse=True)
-                bad = np.bincount(which, toxic[first:first + n][owner[new]], len(found)).astype(np.int64)
+                bad = np.bincount(which, toxic[first:first + len(words)][owner[new]], len(found)).astype(np.int64)
                 yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(bad), pa.array(np.bincount(which))],
                                       ["pattern", "toxic", "n"])
 
@@ -98,7 +104,7 @@ def _candidates(sample: DataFrame) -> np.ndarray:
                .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
     # With a hundred thousand patterns to choose from, fewer documents than this could all be toxic by chance.
     least = max(3, int(np.ceil(np.log(1e6) / -np.log(share))))
-    best = (counted.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("n")))
+    best = (counted.where((F.col("toxic") >= least) & (F.col("toxic") >= PRECISION * F.col("n")))
             .orderBy(F.desc("toxic"), "pattern").limit(CANDIDATES).toArrow())
     return np.sort(best["pattern"].to_numpy().view(np.uint64))
 
@@ -173,13 +179,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nda
     counts = np.zeros((len(rows["toxic"]), len(patterns)), np.float32)
     for i, (at, n) in enumerate(zip(rows["at"], rows["n"], strict=True)):
         counts[i, at] = n
-    chosen = np.union1d(_choose(counts > 0, np.array(rows["toxic"])), np.searchsorted(patterns, lexicon)).astype(int)
+    toxic, own = np.array(rows["toxic"], int), np.searchsorted(patterns, lexicon)
+    # Insults that the labelled documents use as harmless words have no vote.
+    fired = counts[:, own] > 0
+    own = own[fired[toxic == 1].sum(0) >= PRECISION * fired.sum(0)]
+    chosen = np.union1d(_choose(counts > 0, toxic), own).astype(int)
     counts = counts[:, chosen]
     if not len(counts):
         return patterns[chosen], np.append(np.full(len(chosen) + 1, 3.0), -2.0)
-    # A voter that never fires in the sample is still trusted: each has one more document of its own.
+    # A voter that never fires in the sample is still trusted, but not in long texts: each has two more documents of its
+    # own, a short toxic one and a clean one of ten times SPAN words.
     alone = np.eye(len(chosen), dtype=np.float32)
-    return patterns[chosen], fit_linear(np.vstack([counts, alone]), np.append(label_model(counts > 0), np.ones(len(alone))))
+    target = np.where(toxic == 0, 0, label_model(counts > 0))
+    return patterns[chosen], fit_linear(np.vstack([counts, alone, alone / 10]),
+                                        np.concatenate([target, np.ones(len(alone)), np.zeros(len(alone))]))
 
 
 def toxicity_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:

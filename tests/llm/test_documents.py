@@ -89,8 +89,6 @@ def test_nearly_equal_long_lines_are_one(spark):
     assert {r.doc_id: r.removed_lines for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
 
 
-def test_leaks_are_found_in_whole_texts(spark):
-    items = [" ".join(words(50 + i, 25)).capitalize() + "?\n" + " ".join(words(80 + i, 3)) for i in range(30)]
 def edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -121,6 +119,8 @@ def test_lines_are_grouped_as_by_all_pairs(spark):
     assert {r.doc_id for r in found if not r.removed_lines} == set(first) and len(set(first)) < len(made) - 50
 
 
+def test_leaks_are_found_in_whole_texts(spark):
+    items = [" ".join(words(50 + i, 25)).capitalize() + "?\n" + " ".join(words(80 + i, 3)) for i in range(30)]
     bench = spark.createDataFrame([*enumerate(items), (30, None), (31, "")], "item_id long, text string")
     docs = table(spark, {1: " ".join(words(1, 9000)) + " " + items[3].upper() + " " + " ".join(words(2, 50)), 2: items[29],
                          3: " ".join(words(3, 500)), 4: None, 5: items[4].split("?")[0][:60]})
@@ -187,6 +187,17 @@ def test_secrets_are_told_from_checksums(spark):
     assert sorted(found) == [(1, 3, token), (6, 3001, token[:18])]
 
 
+def test_one_harsh_word_does_not_condemn_a_long_text(spark):
+    made = {i: " ".join(words(i, 80) + ["clown"] * (i % 9 == 0)) for i in range(300)}
+    labels = spark.createDataFrame([(i, int(i % 4 == 1 and i % 9 > 0)) for i in made], "doc_id long, toxic int")
+    long = {1000 + i: " ".join([*words(i, 200), word, *words(i + 9, 200)])
+            for i, word in enumerate(("trash", "loser", "retardant", "clown"))}
+    docs = table(spark, made | long | {2000: "what a clown", 2001: "you worthless trash"})
+    for known, clown in ((labels, 0), (labels.limit(0), 1)):
+        found = {r.doc_id: r.predicted for r in score_toxicity(docs, known).where("doc_id >= 1000").collect()}
+        assert found == dict.fromkeys(long, 0) | {2000: clown, 2001: 1}
+
+
 def test_toxicity_on_held_out_documents(spark):
     made, toxic = {}, {}
     for i in range(600):
