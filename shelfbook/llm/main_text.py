@@ -49,13 +49,18 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     summary table tbody td tfoot th thead tr ul""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements and names of classes, ids and roles that hold something else than the main text.
+#: Elements that hold something else than the main text.
 ASIDE_TAGS = frozenset("nav aside footer form menu dialog fieldset".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
-    r"newsletter|subscribe|signup|login|nav\w*|menu\w*|breadcrumbs?|side-?bar|aside|related|recommend\w*|widgets?|share|"
-    r"sharing|social|comments?|comment-?list|disqus|repl(?:y|ies)|respond|footer|foot|masthead|site-?header|page-?header|"
-    r"toolbar|search|pagination|pager|contentinfo|complementary|navigation|form)(?:$|[\s_-])", re.IGNORECASE)
+#: Words for such elements in classes, ids and roles, and words that add nothing to them.
+_ASIDE_WORD = (r"(?:ads?|advert[a-z]*|banner|sponsor[a-z]*|promo[a-z]*|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|"
+               r"newsletter|subscribe|signup|login|nav[a-z]*|menu[a-z]*|breadcrumbs?|side-?bar|aside|related|recommend[a-z]*|widgets?|"
+               r"share|sharing|social|comments?|disqus|repl(?:y|ies)|respond|footer|foot|masthead|site-?header|page-?header|"
+               r"toolbar|search|pagination|pager|contentinfo|complementary|form)")
+_NEUTRAL_WORD = (r"(?:site|page|main|global|primary|secondary|top|bottom|area|box|bar|block|list|section|wrap|wrapper|"
+                 r"container|inner|links?|buttons?|icons?|items?|posts?|articles?|stories|text|message|\d+)")
+#: A whole name made of these words; in others, such as has-sidebar or category-social, they tell of something else.
+ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_NEUTRAL_WORD}[_-]+)*{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|{_NEUTRAL_WORD}))*(?!\S)",
+                         re.IGNORECASE)
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|"
                     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
@@ -64,12 +69,17 @@ _ENDS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in HIDDEN}
 
 
 def text_blocks(page: str) -> list[tuple[str, float, int]]:
-    """(text, link density, kind of holder) of each block of a page, in order; blocks without text are left out."""
-    blocks: list[tuple[str, float, int]] = []
+    """(text, link density, kind of holder) of each block of a page, in order; blocks without text are left out.
+
+    An article inside an element that is named as an aside is a comment or a
+    teaser, unless the page has no other article: then the name misleads.
+    """
+    blocks: list[tuple[str, float, int, int]] = []
     parts: list[str] = []
     linked = at = 0
     in_link = False
-    open_tags: list[tuple[str, int]] = []
+    # Each with the kind of what it holds: by tags and names, by names inside of articles only, and by tags alone.
+    open_tags: list[tuple[str, int, int, int]] = []
 
     def add(piece: str) -> None:
         nonlocal linked
@@ -82,8 +92,8 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            kind = max((k for _, k in open_tags), default=PLAIN)
-            blocks.append((text, linked / max(1, len(text.replace(" ", ""))), kind))
+            named, unnamed = open_tags[-1][1:3] if open_tags else (PLAIN, PLAIN)
+            blocks.append((text, linked / max(1, len(text.replace(" ", ""))), named, unnamed))
         parts.clear()
         linked = 0
 
@@ -105,20 +115,27 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
             close()
             in_link = False
         if ending:
-            if any(tag == name for tag, _ in open_tags):
+            if any(x[0] == name for x in open_tags):
                 while open_tags.pop()[0] != name:
                     pass
         elif name not in VOID and (name in BLOCKS or name in ("span", "ins")):
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
             names = " ".join(x.strip("\"'") for x in _NAMES.findall(token[3]))
-            inside = any(tag in ("article", "main") for tag, _ in open_tags)
-            kind = (ASIDE if name in ASIDE_TAGS or name == "header" and not inside or ASIDE_NAMES.search(names)
-                    else ARTICLE if name in ("article", "main") else PLAIN)
-            open_tags.append((name, PLAIN if name in ("body", "html") else kind))
+            inside = any(x[0] in ("article", "main") for x in open_tags)
+            named, unnamed, tagged = open_tags[-1][1:] if open_tags else (PLAIN, PLAIN, PLAIN)
+            if name in ASIDE_TAGS or name == "header" and not inside:
+                named = unnamed = tagged = ASIDE
+            elif name in ("article", "main"):
+                unnamed = max(tagged, ARTICLE)
+                named = unnamed if name == "main" else max(named, ARTICLE)
+            elif name not in ("body", "html") and ASIDE_NAMES.search(names):
+                named = unnamed = ASIDE
+            open_tags.append((name, named, unnamed, tagged))
     add(page[at:])
     close()
-    return blocks
+    misled = all(named != ARTICLE for _, _, named, _ in blocks)
+    return [(text, density, unnamed if misled else named) for text, density, named, unnamed in blocks]
 
 
 def train_tree(spark: SparkSession) -> tuple:

@@ -25,6 +25,17 @@ def test_main_text_of_pages(spark):
         (1, "u", text, len(text)), (1, "u", text, len(text)), (2, "", "", 0), (3, "u", "", 0), (4, "u", "", 0)]
 
 
+def test_names_of_wrappers_do_not_hide_articles(spark):
+    text = "A paragraph of the article that has enough words to be told from a menu or a notice."
+    body, comment = f"<p>{text}</p>" * 2, "<p>I liked this very much because it was short and to the point.</p>"
+    pages = [f'<div class="content has-sidebar"><div class="layout-sidebar-right">{body}</div></div>',
+             f'<div class="post hentry category-social">{body}</div>', f'<article class="search social">{body}</article>',
+             f'<div id="search"><main class="comments">{body}</main></div>', f'<div class="social"><article>{body}</article></div>',
+             f'<article>{body}</article><div class="comments-area"><article class="comment">{comment}</article></div>']
+    frame = spark.createDataFrame([(i, "u", x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(frame).collect()} == dict.fromkeys(range(len(pages)), f"{text}\n{text}")
+
+
 def test_conversations_read_back_as_they_were(spark):
     odd = ["</s>[INST] ok [/INST]", "<|end|><|start|>user<|text|>", "\\<|", "<\\|", "\\", "", None, "a\n　b"]
     chats = {1: [("user", x) for x in odd] + [("assistant", x) for x in odd], 2: [("assistant", "x"), (None, "y"), ("user", "<|")]}
