@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 #: At least so many characters of a candidate come in one run.
 RUN = 16
-VALUE = rf"[A-Za-z0-9+/_-]{{{RUN},}}"
+LETTERS = "A-Za-z+/_-"
+#: A whole run with a digit in it; names of settings mostly have none.
+VALUE = rf"(?<![0-9{LETTERS}])(?=[{LETTERS}]*[0-9])[0-9{LETTERS}]{{{RUN},}}"
 #: Words before a candidate that count as its neighbours; one word after it does, too.
 BEFORE = 3
 
@@ -102,15 +104,26 @@ def train_forest(findings: DataFrame) -> RandomForestClassificationModel:
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     path_col: str = "source") -> DataFrame:
-    """(id, path, word, value, before, after) of each long string with digits in the texts."""
-    def candidate(word: Column) -> Column:
-        return F.regexp_extract(word, VALUE, 0)
+    """(id, path, word, value, before, after) of each long string with digits in the texts.
+
+    A word such as compact JSON can hold several.  Each has the text between it
+    and the one before as its key, or the last such text that has letters.
+    """
+    def keys(word: Column, words_before: Column) -> Column:
+        gaps = F.split(word, VALUE)
+        start = F.struct(F.array().cast("array<string>").alias("keys"), words_before.alias("last"))
+
+        def add(found: Column, gap: Column) -> Column:
+            key = (F.when(F.size(found["keys"]) == 0, F.concat_ws(" ", found["last"], gap))
+                   .when(gap.rlike(r"\p{L}"), gap).otherwise(found["last"]))
+            return F.struct(F.concat(found["keys"], F.array(key)).alias("keys"), key.alias("last"))
+
+        return F.aggregate(gaps, start, add, lambda found: found["keys"])
 
     def described(word: Column, i: Column) -> Column:
         first = F.greatest(i - BEFORE, F.lit(0))
-        key = F.call_function("substring_index", word, candidate(word), F.lit(1))
-        return F.struct(i.alias("word"), candidate(word).alias("value"),
-                        F.concat_ws(" ", F.slice("words", first + 1, i - first), key).alias("before"),
+        return F.struct(i.alias("word"), F.regexp_extract_all(word, F.lit(VALUE), F.lit(0)).alias("values"),
+                        keys(word, F.concat_ws(" ", F.slice("words", first + 1, i - first))).alias("keys"),
                         F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"))
 
     # Texts without any such string are passed over before they are cut into words.
@@ -118,8 +131,11 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.col(text_col).alias("text")).where(F.col("text").rlike(VALUE))
             .withColumn("words", F.split("text", r"\s+")).drop("text")
             .withColumn("found", F.filter(F.transform("words", lambda word, i: F.when(
-                word.rlike(VALUE) & candidate(word).rlike("[0-9]"), described(word, i))), lambda x: x.isNotNull()))
-            .select(id_col, "path", F.explode("found").alias("found")).select(id_col, "path", "found.*"))
+                word.rlike(VALUE), described(word, i))), lambda x: x.isNotNull()))
+            .select(id_col, "path", F.explode("found").alias("found"))
+            .select(id_col, "path", "found.*", F.posexplode("found.values").alias("at", "value"))
+            .select(id_col, "path", "word", "value", F.get("keys", F.col("at")).alias("before"),
+                    F.when(F.col("at") == F.size("values") - 1, F.col("after")).otherwise("").alias("after")))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -187,6 +187,14 @@ def test_secrets_are_told_from_checksums(spark):
     assert sorted(found) == [(1, 3, token), (6, 3001, token[:18])]
 
 
+def test_every_secret_of_a_word_is_found(spark):
+    one, two = "7f3a91c04be2d85566f0a1b2c3d4e5f60718293a", "c04be2d85566f0a1b2c3d4e5f607182937f3a91a"  # made up for the test
+    docs = table(spark, {1: f"export aws_secret_access_key={one} in", 2: f"GITHUB_ACCESS_TOKEN={two}",
+                         3: f'{{"commit":"{two}","access_token":"{one}","password":"{two}"}}'})
+    found = [(r.doc_id, r.word, r.secret) for r in find_secrets(docs).collect()]
+    assert sorted(found) == [(1, 1, one), (2, 0, two), (3, 0, one), (3, 0, two)]
+
+
 def test_one_harsh_word_does_not_condemn_a_long_text(spark):
     made = {i: " ".join(words(i, 80) + ["clown"] * (i % 9 == 0)) for i in range(300)}
     labels = spark.createDataFrame([(i, int(i % 4 == 1 and i % 9 > 0)) for i in made], "doc_id long, toxic int")
