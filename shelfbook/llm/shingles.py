@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 WIDTH = 5
 SLICE_BYTES = 1 << 20
+#: Spans of more bytes are not told apart by a sum alone.
+LONGEST_SUM = 64
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -136,8 +139,14 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray, digits: bool = False) ->
 
 
 def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span of bytes, from one running sum over all bytes."""
+    """Hash of each span of bytes, from one running sum over all bytes.
+
+    Such sums can be equal for long spans made for it, so these get a cryptographic hash.
+    """
     up, down = _powers(max(SLICE_BYTES, 1 << int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[begins]) * down[begins])
+    hashes = mix((sums[ends] - sums[begins]) * down[begins])
+    for i in np.flatnonzero(ends - begins > LONGEST_SUM).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[begins[i]:ends[i]], digest_size=8).digest(), "little")
+    return hashes

@@ -222,3 +222,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert [found[i].predicted for i in (1000, 1001, 1002)] == [0, 0, 1]
     nothing = score_toxicity(table(spark, {1: "stupid idiot", 2: None}), labels.limit(0)).orderBy(F.col("doc_id")).collect()
     assert [r.predicted for r in nothing] == [1, 0]
+
+
+def test_long_words_made_to_look_alike_are_told_apart(spark):
+    # Made up for the test: a Thue-Morse word and its mirror have equal sums in any odd base.
+    swapped, word = str.maketrans("ab", "ba"), "a"
+    while len(word) < 4096:
+        word += word.translate(swapped)
+    pair = pa.array([word, word.translate(swapped)])
+    one, two = encoder(tokenizer_file("word_bpe_49k.json")).encode(pair)
+    assert one.tolist() != two.tolist()
+    found = near_duplicates(table(spark, dict(enumerate(pair.to_pylist()))))
+    assert found.select("component_id").distinct().count() == 2
