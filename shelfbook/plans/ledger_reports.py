@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfbook.operators import finance, reconcile
+from shelfbook.operators import finance, receivables, reconcile
+from shelfbook.plans.stock_reports import AS_OF
 from shelfbook.sources.tables import Tables
 
 
@@ -46,3 +49,12 @@ def exception_board(spark: SparkSession, folder: str, include_closed: bool = Fal
     found = reconcile.findings(t["products"], t["stock_movements"], t["sales_orders"],
                                t["account_entries"], t["return_inbounds"], t["trade_documents"])
     return reconcile.exception_board(found, marks, include_closed)
+
+
+def receivable_aging(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    return receivables.receivable_aging(Tables(spark, folder)["account_entries"], as_of)
+
+
+def reconcile_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return receivables.reconcile_payouts(t["sales_orders"], t["platform_settlements"])

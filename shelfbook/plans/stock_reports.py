@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfbook.operators import stock
+from shelfbook.operators import materials, stock, stock_history
 from shelfbook.sources.tables import Tables
 
 # The reports' standard "as of" instant: the day after the last stored day.
 AS_OF = datetime(2026, 7, 1, 0, 0, 0)
 
+# The months that the stored ledger spans.
+FIRST_MONTH, LAST_MONTH = date(2025, 1, 1), date(2026, 6, 1)
+
 SUMMARY_COLUMNS = ["item_id", "item_code", "item_name", "item_type", "warehouse_name", "on_hand",
                    "locked", "available"]
 
@@ -56,3 +59,20 @@ def warehouse_low_stock(spark: SparkSession, folder: str, limit: int = 8) -> Dat
 
 def stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return stock.stock_alerts(_summary(Tables(spark, folder)))
+
+
+def monthly_stock(spark: SparkSession, folder: str, first: date = FIRST_MONTH, last: date = LAST_MONTH) -> DataFrame:
+    return stock_history.monthly_stock(Tables(spark, folder)["stock_movements"], first, last)
+
+
+def stock_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_history.stock_valuation(Tables(spark, folder)["stock_movements"])
+
+
+def explode_materials(spark: SparkSession, folder: str) -> DataFrame:
+    return materials.explode_materials(Tables(spark, folder)["products"])
+
+
+def plan_materials(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return materials.plan_materials(t["products"], t["sales_orders"], t["stock_movements"])
