@@ -17,7 +17,9 @@ def json_object(col: Column | str) -> Column:
     # Read as the one element of an array, text after the object or a second object shows.
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     found = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", strict)
-    whole = (F.size(found) == 1) & F.regexp_like(c, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
+    # A text that closes the array early and goes on would hide the end of an object around it.
+    end = F.from_json(F.concat(F.lit('{"value": '), c, F.lit(', "end": 1}')), "struct<end: int>", strict)["end"]
+    whole = (F.size(found) == 1) & (end == 1) & F.regexp_like(c, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
     parsed = F.when(whole, F.get(found, F.lit(0)))
     keys = F.map_keys(parsed)
     entries = F.map_entries(parsed)

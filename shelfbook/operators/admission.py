@@ -1,33 +1,27 @@
-"""Ordered admission of stock-consuming requests.
+"""Ordered admission of requests that compete for stock, numbers or rows.
 
 A request (an order to reserve or ship, an import row, a production run)
 changes the stock of one or more keys (item and warehouse) and is refused
 when any of its checked keys would go short.  Requests are judged in arrival
 order (``seq``) and a refused request uses no stock, so a later, smaller
-request may still pass.  That is a sequential fold, not a running sum: with
-10 on hand and requests for 8, 5 and 2 the verdicts are accept, refuse,
-accept.
-
-The work is split in two:
-
-1. Windows per key give, for every line, the exact balance if every earlier
-   request were accepted, and a pessimistic one (every earlier outflow and
-   lock counted, no earlier inflow or release).  Requests before the first
-   line that fails the exact check are accepted; keys that pass the
-   pessimistic check throughout can never refuse anything.
-2. The remaining lines, from each coupling group's first refusal on and only
-   on keys that might refuse, are folded in ``seq`` order per group (the
-   caller's ``group`` column: the warehouse for orders and runs, the key
-   itself for one-line requests), starting from the exact balances there.
-   The fold streams through a sorted partition with ``mapInPandas`` and
-   keeps only a running delta per touched key, so its memory does not grow
-   with the number of requests.
+request may still pass.  With 10 on hand and requests for 8, 5 and 2 the
+verdicts are accept, refuse, accept.
+
+Requests are decided in rounds.  In each, windows per key give the lowest and
+the highest balance that every undecided line can meet, depending on which of
+the undecided requests before it will be accepted.  A request that passes at
+its lowest balances is accepted, one that fails at its highest is refused, and
+both narrow the bounds of the next round.  The first undecided request always
+meets one exact balance, so every round decides some; most batches need few,
+since what is left of a scarce key shrinks quickly.  Work is only ever split by
+key and by request, never by warehouse or batch.
 
 Input: one row per (request, key), already summed per key within the request:
 
 ``group, seq, key, start_on_hand, start_locked, d_on_hand, d_locked,
 need_available, check_on_hand, own_locked``
 
+* ``group`` and ``key`` together name what is used.
 * ``d_on_hand`` / ``d_locked``: change applied to the key when accepted.
 * ``need_available``: when not null, require ``on_hand - (locked -
   own_locked) >= need_available - eps``.
@@ -38,129 +32,99 @@ Output: ``seq, accepted`` for every request.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfbook.functions.numbers import eps
+from shelfbook.operators.common import SUM_DEC, d28, zero
 from shelfbook.session import materialize
 
-EPS = Decimal("0.000001")
-
 LINE_COLUMNS = ["group", "seq", "key", "start_on_hand", "start_locked", "d_on_hand", "d_locked",
                 "need_available", "check_on_hand", "own_locked"]
 
 
-def _checks_pass(oh, lk, d_oh, need, check_oh, own) -> bool:
-    if need is not None and not pd.isna(need):
-        if oh - (lk - own) < need - EPS:
-            return False
-    if check_oh and oh + d_oh < -EPS:
-        return False
-    return True
-
-
-def _fold(batches):
-    """Sequential fold over rows sorted by (group, seq, key)."""
-    current_group = object()
-    oh_delta: dict = {}
-    lk_delta: dict = {}
-    pending: list = []
-    zero = Decimal(0)
-
-    def settle(rows):
-        nonlocal current_group, oh_delta, lk_delta
-        group = rows[0][0]
-        if group != current_group:
-            current_group = group
-            oh_delta, lk_delta = {}, {}
-        ok = True
-        for (_, _, key, soh, slk, d_oh, d_lk, need, check_oh, own) in rows:
-            oh = (soh or zero) + oh_delta.get(key, zero)
-            lk = (slk or zero) + lk_delta.get(key, zero)
-            if not _checks_pass(oh, lk, d_oh or zero, need, bool(check_oh), own or zero):
-                ok = False
-                break
-        if ok:
-            for (_, _, key, _, _, d_oh, d_lk, _, _, _) in rows:
-                oh_delta[key] = oh_delta.get(key, zero) + (d_oh or zero)
-                lk_delta[key] = lk_delta.get(key, zero) + (d_lk or zero)
-        return rows[0][1], ok
-
-    for pdf in batches:
-        out_seq, out_ok = [], []
-        records = list(pdf[LINE_COLUMNS].itertuples(index=False, name=None))
-        for rec in records:
-            if pending and (rec[0] != pending[0][0] or rec[1] != pending[0][1]):
-                seq, ok = settle(pending)
-                out_seq.append(seq)
-                out_ok.append(ok)
-                pending = []
-            pending.append(rec)
-        if out_seq:
-            yield pd.DataFrame({"seq": out_seq, "accepted": out_ok})
-    if pending:
-        seq, ok = settle(pending)
-        yield pd.DataFrame({"seq": [seq], "accepted": [ok]})
-
-
-def admit(lines: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Verdict per request: ``(seq, accepted)``; see the module docstring.
-
-    Two facts keep the fold small:
-
-    * every request before a group's first refusal is accepted, so the exact
-      balance there is the stored start plus all earlier changes; only the
-      tail from that point on needs folding, starting from those balances;
-    * a key whose checks pass under the pessimistic balance never refuses
-      anything, so its lines can be left out of the fold altogether.
+def _judged(lines: DataFrame) -> DataFrame:
+    """Lines with ``accepted`` set for the requests that one round decides."""
+    earlier = (Window.partitionBy("group", "key").orderBy("seq")
+               .rowsBetween(Window.unboundedPreceding, -1))
+
+    def balance(start: Column, change: Column, bound) -> Column:
+        counted = F.when(F.col("accepted"), change).when(F.col("accepted").isNull(), bound(change, zero()))
+        return start + F.coalesce(F.sum(counted).over(earlier), zero())
+
+    change = F.coalesce("d_on_hand", zero())
+    free = change - F.coalesce("d_locked", zero())
+    start = F.coalesce("start_on_hand", zero())
+    start_free = start - F.coalesce("start_locked", zero())
+
+    def passes(on_hand: Column, available: Column) -> Column:
+        enough = available + F.coalesce("own_locked", zero()) >= F.col("need_available") - eps()
+        covered = on_hand + change >= -eps()
+        return (F.coalesce(enough, F.lit(True))
+                & (~F.coalesce("check_on_hand", F.lit(False)) | covered))
+
+    sure = passes(balance(start, change, F.least), balance(start_free, free, F.least))
+    possible = passes(balance(start, change, F.greatest), balance(start_free, free, F.greatest))
+    request = Window.partitionBy("seq")
+    return (lines.withColumn("_sure", sure).withColumn("_possible", possible)
+            .withColumn("now", F.coalesce("accepted", F.when(F.min("_sure").over(request), F.lit(True))
+                                          .when(~F.min("_possible").over(request), F.lit(False))))
+            .drop("_sure", "_possible"))
+
+
+def admit(lines: DataFrame) -> DataFrame:
+    """Verdict per request: ``(seq, accepted)``; see the module docstring."""
+    lines = lines.select(*LINE_COLUMNS, F.lit(None).cast("boolean").alias("accepted"))
+    decided = []
+    while True:
+        judged = materialize(_judged(lines))
+        decided.append(judged.where("accepted IS NULL AND now IS NOT NULL")
+                       .select("seq", F.col("now").alias("accepted")).distinct())
+        left = judged.where("now IS NULL").select("group", "key").distinct()
+        if left.isEmpty():
+            return reduce(DataFrame.union, decided)
+        # Refused requests change nothing, and settled keys no longer matter.
+        lines = (judged.where("now IS NULL OR now").join(left, ["group", "key"], "left_semi")
+                 .select(*LINE_COLUMNS, F.col("now").alias("accepted")))
+
+
+def unit_lines(requests: DataFrame, group: str, key: str) -> DataFrame:
+    """Lines that let only one accepted request have each value of ``key``; a null claims nothing."""
+    return requests.where(F.col(key).isNotNull()).select(
+        F.lit(group).alias("group"), "seq", F.col(key).cast("string").alias("key"),
+        F.lit(1).cast(SUM_DEC).alias("start_on_hand"), zero().alias("start_locked"),
+        F.lit(-1).cast(SUM_DEC).alias("d_on_hand"), zero().alias("d_locked"),
+        F.lit(None).cast(SUM_DEC).alias("need_available"), F.lit(True).alias("check_on_hand"),
+        zero().alias("own_locked"))
+
+
+def decide(requests: DataFrame, claims: dict[str, str], stock: DataFrame | None = None,
+           reason: str = "reason") -> DataFrame:
+    """Fill ``reason`` of the requests that fail because of other requests or of stock.
+
+    Requests that have a reason already take no part.  ``claims`` maps a
+    refusal to the column whose value only one accepted request may have (a
+    row to change, a new number); ``stock`` has the lines of :func:`admit` for
+    what each request takes.  A refused request holds on to nothing, and the
+    refusals are given in the order of ``claims``, lack of stock last.
     """
-    lines = lines.select(*LINE_COLUMNS)
-    eps = F.lit(str(EPS)).cast("decimal(18,6)")
-    zero = F.lit(0).cast("decimal(28,6)")
-    w = (Window.partitionBy("group", "key").orderBy("seq")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    own = F.coalesce("own_locked", zero)
-
-    def passes(oh, lk):
-        avail_ok = (F.col("need_available").isNull()
-                    | (oh - (lk - own) >= F.col("need_available") - eps))
-        oh_ok = (~F.coalesce("check_on_hand", F.lit(False))
-                 | (oh + F.col("d_on_hand") >= -eps))
-        return avail_ok & oh_ok
-
-    start_oh = F.coalesce("start_on_hand", zero)
-    start_lk = F.coalesce("start_locked", zero)
-    exact_oh = start_oh + F.coalesce(F.sum("d_on_hand").over(w), zero)
-    exact_lk = start_lk + F.coalesce(F.sum("d_locked").over(w), zero)
-    pess_oh = start_oh + F.coalesce(F.sum(F.least(F.col("d_on_hand"), F.lit(0))).over(w), zero)
-    pess_lk = start_lk + F.coalesce(F.sum(F.greatest(F.col("d_locked"), F.lit(0))).over(w),
-                                    zero)
-    judged = (lines.withColumn("_ex_oh", exact_oh).withColumn("_ex_lk", exact_lk)
-              .withColumn("_ps_oh", pess_oh).withColumn("_ps_lk", pess_lk))
-    # both checks per line, written once: the branches below all read them
-    judged = materialize(
-        judged.withColumn("_exact_ok", passes(F.col("_ex_oh"), F.col("_ex_lk")))
-        .withColumn("_safe", passes(F.col("_ps_oh"), F.col("_ps_lk")))
-        .drop("_ex_oh", "_ex_lk", "_ps_oh", "_ps_lk"))
-    first_fail = (judged.filter(~F.col("_exact_ok")).groupBy("group")
-                  .agg(F.min("seq").alias("_first_fail")))
-    unsafe_keys = judged.filter(~F.col("_safe")).select("group", "key").distinct()
-    scoped = (judged.join(first_fail, "group")
-              .join(unsafe_keys, ["group", "key"], "left_semi"))
-    # balance of each unsafe key just before its group's first refusal
-    prefix = (scoped.filter(F.col("seq") < F.col("_first_fail")).groupBy("group", "key")
-              .agg(F.sum("d_on_hand").alias("_pre_oh"), F.sum("d_locked").alias("_pre_lk")))
-    contended = (scoped.filter(F.col("seq") >= F.col("_first_fail"))
-                 .join(prefix, ["group", "key"], "left")
-                 .withColumn("start_on_hand", start_oh + F.coalesce("_pre_oh", zero))
-                 .withColumn("start_locked", start_lk + F.coalesce("_pre_lk", zero)))
-    n = partitions or lines.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    folded = (contended.select(*LINE_COLUMNS)
-              .repartition(int(n), "group")
-              .sortWithinPartitions("group", "seq", "key")
-              .mapInPandas(_fold, "seq long, accepted boolean"))
-    requests = judged.select("seq").distinct()
-    return (requests.join(folded, "seq", "left")
-            .select("seq", F.coalesce("accepted", F.lit(True)).alias("accepted")))
+    requests = materialize(requests)
+    open_now = requests.where(F.col(reason).isNull())
+    lines = [unit_lines(open_now, refusal, key) for refusal, key in claims.items()]
+    if stock is not None:
+        lines.append(stock.select(F.concat(F.lit("stock "), F.col("group").cast("string")).alias("group"),
+                                  "seq", F.col("key").cast("string").alias("key"),
+                                  *[d28(F.col(c)).alias(c) if c != "check_on_hand" else F.col(c) for c in LINE_COLUMNS[3:]])
+                     .join(open_now.select("seq"), "seq", "left_semi").select(*LINE_COLUMNS))
+    verdict = materialize(admit(reduce(DataFrame.unionByName, lines)))
+    judged = requests.join(verdict, "seq", "left")
+    refusals = []
+    for number, (refusal, key) in enumerate(claims.items()):
+        holder = (open_now.join(verdict.where("accepted"), "seq").groupBy(F.col(key).alias(f"_key{number}"))
+                  .agg(F.min("seq").alias(f"_holder{number}")))
+        judged = judged.join(holder, F.col(key) == F.col(f"_key{number}"), "left")
+        refusals.append(F.when(~F.col("accepted") & (F.col(f"_holder{number}") < F.col("seq")), F.lit(refusal)))
+    return (judged.withColumn(reason, F.coalesce(reason, *refusals, F.when(~F.col("accepted"), F.lit("insufficient_stock"))))
+            .select(*requests.columns))

@@ -5,8 +5,7 @@ the line price) and one money entry for its total (payable or receivable).
 A sale needs on hand for its demand summed per item and warehouse; its lines
 may use different warehouses, so sales are judged together in arrival
 order.  A document number belongs to the first *accepted* request that
-quotes it: it is modelled as a one-unit resource in the same admission, so
-a request refused for stock does not use the number up.
+quotes it, so a request refused for stock does not use the number up.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from shelfbook.operators.common import SUM_DEC, d28, zero
 from shelfbook.operators.ids import add_base, line_number
 from shelfbook.operators.postings import DEC, entry_rows, movement_rows, number, ts
 from shelfbook.operators.stock import on_hand
-from shelfbook.operators.versions import first_claims, version_check
+from shelfbook.operators.versions import version_check
 from shelfbook.session import materialize
 
 DOCUMENT_TYPES = ("purchase", "sale")
@@ -47,11 +46,11 @@ def _total(lines: Column) -> Column:
         acc + F.abs(x["quantity"]) * F.coalesce(x["unit_price"], F.lit(0))).cast(SUM_DEC))
 
 
-def _stock_lines(demand: DataFrame, movements: DataFrame, group: Column) -> DataFrame:
+def _stock_lines(demand: DataFrame, movements: DataFrame) -> DataFrame:
     """Admission lines from ``seq, item_id, warehouse_id, delta``."""
     start = on_hand(movements, ["item_id", "warehouse_id"], "start_on_hand")
     return (demand.join(start, ["item_id", "warehouse_id"], "left")
-            .select(group.alias("group"), "seq",
+            .select(F.lit("item").alias("group"), "seq",
                     F.concat_ws("/", F.col("item_id").cast("string"),
                                 F.col("warehouse_id").cast("string")).alias("key"),
                     d28(F.coalesce("start_on_hand", zero())).alias("start_on_hand"),
@@ -60,15 +59,9 @@ def _stock_lines(demand: DataFrame, movements: DataFrame, group: Column) -> Data
                     (F.col("delta") < 0).alias("check_on_hand"), zero().alias("own_locked")))
 
 
-def _number_units(cand: DataFrame, number_col: str) -> DataFrame:
-    """One-unit resource per document number (type and number)."""
-    return cand.select(
-        F.lit("all").alias("group"), "seq",
-        F.concat(F.lit("n:"), "document_type", F.lit(":"), number_col).alias("key"),
-        F.lit(1).cast(SUM_DEC).alias("start_on_hand"), zero().alias("start_locked"),
-        F.lit(-1).cast(SUM_DEC).alias("d_on_hand"), zero().alias("d_locked"),
-        F.lit(None).cast(SUM_DEC).alias("need_available"), F.lit(True).alias("check_on_hand"),
-        zero().alias("own_locked"))
+def _number_key(number_col: str) -> Column:
+    """What a document number is unique for: its type and itself."""
+    return F.concat("document_type", F.lit(":"), number_col)
 
 
 def _postings(docs: DataFrame, movements: DataFrame, entries: DataFrame, as_of: datetime,
@@ -128,26 +121,15 @@ def post_documents(requests: DataFrame, documents: DataFrame, movements: DataFra
     pre = (F.when(~F.col("document_type").isin(*DOCUMENT_TYPES), F.lit("bad_document_type"))
            .when(F.size("_lines") == 0, F.lit("no_lines"))
            .when(F.col("_stored"), F.lit("duplicate_document_no")))
-    req = req.withColumn("_pre", pre)
-    cand = req.filter(F.col("_pre").isNull())
+    req = req.withColumn("reason", pre).withColumn("_number", _number_key("document_no"))
+    cand = req.filter(F.col("reason").isNull())
     # Purchases in the batch add stock that later sales may use; sales take it.
     sign = F.when(F.col("document_type") == "purchase", F.lit(1)).otherwise(F.lit(-1))
     demand = (cand.select("seq", sign.alias("_sign"), F.explode("_lines").alias("l"))
               .groupBy("seq", F.col("l.item_id").alias("item_id"),
                        F.col("l.warehouse_id").alias("warehouse_id"))
               .agg(F.sum(F.col("_sign") * F.abs("l.quantity")).alias("delta")))
-    lines = _stock_lines(demand, movements, F.lit("all")).unionByName(
-        _number_units(cand, "document_no"))
-    verdict = materialize(admission.admit(lines))
-    holder = (cand.join(verdict.filter("accepted"), "seq")
-              .groupBy("document_type", "document_no").agg(F.min("seq").alias("_holder")))
-    judged = (req.join(verdict, "seq", "left")
-              .join(holder, ["document_type", "document_no"], "left")
-              .withColumn("reason", F.coalesce(
-                  "_pre",
-                  F.when(~F.col("accepted") & (F.col("_holder") < F.col("seq")),
-                         F.lit("duplicate_document_no")),
-                  F.when(~F.col("accepted"), F.lit("insufficient_stock"))))
+    judged = (admission.decide(req, {"duplicate_document_no": "_number"}, _stock_lines(demand, movements))
               .withColumn("total_amount", _total(F.col("_lines")).cast(DEC)))
     verdicts = judged.select("seq", "document_type", "document_no", "total_amount",
                              F.when(F.col("reason").isNull(), "posted").otherwise("rejected")
@@ -207,9 +189,8 @@ def amend_documents(requests: DataFrame, documents: DataFrame, movements: DataFr
         F.when(F.col("_holder").isNotNull() & (F.col("_holder") != F.col("target_id")),
                F.lit("duplicate_document_no")),
         F.when(F.size("_lines") == 0, F.lit("no_lines")))
-    req = first_claims(req.withColumn("_pre", pre), ["document_type", "new_no"],
-                       "duplicate_document_no", "_pre")
-    cand = req.filter(F.col("_pre").isNull())
+    req = materialize(req.withColumn("reason", pre).withColumn("_number", _number_key("new_no")))
+    cand = req.filter(F.col("reason").isNull())
     old_mv = (movements.join(cand.select(F.col("target_id").alias("document_id")),
                              "document_id", "left_semi")
               .unionByName(movements.join(
@@ -233,16 +214,8 @@ def amend_documents(requests: DataFrame, documents: DataFrame, movements: DataFr
                         (-F.abs("l.quantity")).alias("delta")))
     demand = (sale_old.unionByName(sale_new).groupBy("seq", "item_id", "warehouse_id")
               .agg(F.sum("delta").alias("delta")))
-    verdict = materialize(admission.admit(
-        _stock_lines(demand, movements, F.lit("all")).unionByName(
-            cand.select("seq").withColumn("group", F.lit("all")).select(
-                "group", "seq", F.lit("doc").alias("key"), zero().alias("start_on_hand"),
-                zero().alias("start_locked"), zero().alias("d_on_hand"),
-                zero().alias("d_locked"), F.lit(None).cast(SUM_DEC).alias("need_available"),
-                F.lit(False).alias("check_on_hand"), zero().alias("own_locked")))))
-    judged = (req.join(verdict, "seq", "left")
-              .withColumn("reason", F.coalesce("_pre", F.when(~F.col("accepted"),
-                                                              F.lit("insufficient_stock"))))
+    judged = (admission.decide(req, {"conflict": "target_id", "duplicate_document_no": "_number"},
+                               _stock_lines(demand, movements))
               .withColumn("total_amount", _total(F.col("_lines")).cast(DEC)))
     verdicts = judged.select("seq", F.col("target_id").alias("document_id"),
                              F.col("new_no").alias("document_no"),
@@ -301,25 +274,16 @@ def reverse_documents(requests: DataFrame, documents: DataFrame, movements: Data
         F.when(~F.col("action").isin("void", "red_flush"), F.lit("bad_action")),
         F.when(F.col("_status") != "confirmed", F.lit("bad_status")),
         F.when(F.size("_lines") == 0, F.lit("no_lines")))
-    req = req.withColumn("_pre", pre).withColumn(
+    req = req.withColumn("reason", pre).withColumn(
         "reverse_no", F.concat(F.when(F.col("action") == "void", "VOID-").otherwise("RED-"),
                                "document_no"))
-    cand = req.filter(F.col("_pre").isNull())
+    cand = req.filter(F.col("reason").isNull())
     give_back = (cand.filter(F.col("document_type") == "purchase")
                  .select("seq", F.explode("_lines").alias("l"))
                  .groupBy("seq", F.col("l.item_id").alias("item_id"),
                           F.col("l.warehouse_id").alias("warehouse_id"))
                  .agg((-F.sum(F.abs("l.quantity"))).alias("delta")))
-    keep = cand.select("seq").withColumn("group", F.lit("all")).select(
-        "group", "seq", F.lit("doc").alias("key"), zero().alias("start_on_hand"),
-        zero().alias("start_locked"), zero().alias("d_on_hand"), zero().alias("d_locked"),
-        F.lit(None).cast(SUM_DEC).alias("need_available"), F.lit(False).alias("check_on_hand"),
-        zero().alias("own_locked"))
-    verdict = materialize(admission.admit(
-        _stock_lines(give_back, movements, F.lit("all")).unionByName(keep)))
-    judged = (req.join(verdict, "seq", "left")
-              .withColumn("reason", F.coalesce("_pre", F.when(~F.col("accepted"),
-                                                              F.lit("insufficient_stock")))))
+    judged = admission.decide(req, {"conflict": "target_id"}, _stock_lines(give_back, movements))
     verdicts = judged.select("seq", F.col("target_id").alias("document_id"), "action",
                              "reverse_no",
                              F.when(F.col("reason").isNull(),

@@ -44,12 +44,11 @@ def _key(item: Column, wh: Column) -> Column:
     return F.concat_ws("/", item.cast("string"), wh.cast("string"))
 
 
-def _admission_lines(df: DataFrame, movements: DataFrame, item: str, wh: str, delta: str,
-                     group: Column) -> DataFrame:
+def _admission_lines(df: DataFrame, movements: DataFrame, item: str, wh: str, delta: str) -> DataFrame:
     start = on_hand(movements, ["item_id", "warehouse_id"], "start_on_hand").select(
         F.col("item_id").alias(item), F.col("warehouse_id").alias(wh), "start_on_hand")
     return (df.join(start, [item, wh], "left")
-            .select(group.alias("group"), "seq", _key(F.col(item), F.col(wh)).alias("key"),
+            .select(F.lit("item").alias("group"), "seq", _key(F.col(item), F.col(wh)).alias("key"),
                     d28(F.coalesce("start_on_hand", zero())).alias("start_on_hand"),
                     zero().alias("start_locked"), d28(F.col(delta)).alias("d_on_hand"),
                     zero().alias("d_locked"), F.lit(None).cast(SUM_DEC).alias("need_available"),
@@ -73,8 +72,7 @@ def post_movements(requests: DataFrame, movements: DataFrame, products: DataFram
            .when(F.col("_known").isNull(), F.lit("item_not_found")))
     req = req.withColumn("_pre", pre)
     cand = req.filter(F.col("_pre").isNull())
-    lines = _admission_lines(cand, movements, "item_id", "warehouse_id", "signed",
-                             _key(F.col("item_id"), F.col("warehouse_id")))
+    lines = _admission_lines(cand, movements, "item_id", "warehouse_id", "signed")
     verdict = materialize(admission.admit(lines))
     judged = (req.join(verdict, "seq", "left")
               .withColumn("reason", F.coalesce("_pre", F.when(~F.col("accepted"),
@@ -127,19 +125,16 @@ def amend_movements(requests: DataFrame, movements: DataFrame, as_of: datetime
     pre = F.coalesce(F.col("version_reason"), _ineligible(),
                      F.when(~F.col("movement_type").isin(*ADJUSTMENTS), F.lit("bad_movement_type")),
                      F.when(~(F.abs(F.coalesce("quantity", F.lit(0))) > 0), F.lit("bad_quantity")))
-    req = req.withColumn("_pre", pre)
-    cand = req.filter(F.col("_pre").isNull())
+    req = req.withColumn("reason", pre)
+    cand = req.filter(F.col("reason").isNull())
     old_side = cand.select("seq", F.col("_old_item").alias("item_id"),
                            F.col("_old_wh").alias("warehouse_id"),
                            (-F.col("_old_qty")).alias("delta"))
     new_side = cand.select("seq", "item_id", "warehouse_id", F.col("signed").alias("delta"))
     both = (old_side.unionByName(new_side).groupBy("seq", "item_id", "warehouse_id")
             .agg(F.sum("delta").alias("delta")))
-    lines = _admission_lines(both, movements, "item_id", "warehouse_id", "delta", F.lit("all"))
-    verdict = materialize(admission.admit(lines))
-    judged = (req.join(verdict, "seq", "left")
-              .withColumn("reason", F.coalesce("_pre", F.when(~F.col("accepted"),
-                                                              F.lit("insufficient_stock")))))
+    lines = _admission_lines(both, movements, "item_id", "warehouse_id", "delta")
+    judged = admission.decide(req, {"conflict": "target_id"}, lines)
     verdicts = judged.select("seq", F.col("target_id").alias("movement_id"),
                              F.when(F.col("reason").isNull(), "amended").otherwise("rejected")
                              .alias("status"), "reason")
@@ -173,16 +168,12 @@ def void_movements(requests: DataFrame, movements: DataFrame, as_of: datetime,
     """
     req = version_check(requests.withColumnRenamed("movement_id", "target_id"), movements)
     req = req.join(_eligible(movements), "target_id", "left")
-    req = req.withColumn("_pre", F.coalesce(F.col("version_reason"), _ineligible()))
-    cand = req.filter(F.col("_pre").isNull()).select(
+    req = req.withColumn("reason", F.coalesce(F.col("version_reason"), _ineligible()))
+    cand = req.filter(F.col("reason").isNull()).select(
         "seq", F.col("_old_item").alias("item_id"), F.col("_old_wh").alias("warehouse_id"),
         (-F.col("_old_qty")).alias("delta"))
-    lines = _admission_lines(cand, movements, "item_id", "warehouse_id", "delta",
-                             _key(F.col("item_id"), F.col("warehouse_id")))
-    verdict = materialize(admission.admit(lines))
-    judged = (req.join(verdict, "seq", "left")
-              .withColumn("reason", F.coalesce("_pre", F.when(~F.col("accepted"),
-                                                              F.lit("insufficient_stock")))))
+    lines = _admission_lines(cand, movements, "item_id", "warehouse_id", "delta")
+    judged = admission.decide(req, {"conflict": "target_id"}, lines)
     verdicts = judged.select("seq", F.col("target_id").alias("movement_id"),
                              F.when(F.col("reason").isNull(), "voided").otherwise("rejected")
                              .alias("status"), "reason")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfbook.functions.text import clean_text
+from shelfbook.operators.admission import decide
 from shelfbook.operators.audit import log_rows
 from shelfbook.operators.finance import ledger_snapshot
 from shelfbook.operators.ids import add_base
@@ -99,7 +100,7 @@ def amend_payments(requests: DataFrame, entries: DataFrame, as_of: datetime) ->
                F.lit("not_active_payment")),
         F.when(~(F.coalesce(F.col("amount"), F.lit(0)) > 0), F.lit("bad_amount")),
         F.when(account.isNull(), F.lit("bad_entry_type")))
-    judged = req.withColumn("reason", reason)
+    judged = first_claims(req.withColumn("reason", reason), ["target_id"], "conflict")
     verdicts = judged.select("seq", F.col("target_id").alias("entry_id"),
                              F.when(F.col("reason").isNull(), "amended").otherwise("rejected")
                              .alias("status"), "reason")
@@ -130,7 +131,7 @@ def void_payments(requests: DataFrame, entries: DataFrame, as_of: datetime,
     reason = F.coalesce(F.col("version_reason"), F.when(
         (F.col("_status") != "active") | (F.col("_source") != "payment"),
         F.lit("not_active_payment")))
-    judged = req.withColumn("reason", reason)
+    judged = first_claims(req.withColumn("reason", reason), ["target_id"], "conflict")
     verdicts = judged.select("seq", F.col("target_id").alias("entry_id"),
                              F.when(F.col("reason").isNull(), "voided").otherwise("rejected")
                              .alias("status"), "reason")
@@ -223,9 +224,8 @@ def revise_settlements(requests: DataFrame, settlements: DataFrame, as_of: datet
         F.when(~F.col("action").isin("edit", "void"), F.lit("bad_action")),
         F.when(is_edit & F.col("_holder").isNotNull() & (F.col("_holder") != F.col("target_id")),
                F.lit("duplicate_settlement_no")))
-    judged = first_claims(req.withColumn("reason", reason)
-                          .withColumn("_claimed_no", F.when(is_edit, F.col("new_no"))),
-                          ["_claimed_no"], "duplicate_settlement_no").withColumn("net_amount", _net())
+    judged = decide(req.withColumn("reason", reason).withColumn("_claimed_no", F.when(is_edit, F.col("new_no"))),
+                    {"conflict": "target_id", "duplicate_settlement_no": "_claimed_no"}).withColumn("net_amount", _net())
     verdicts = judged.select("seq", F.col("target_id").alias("settlement_id"), "action",
                              F.when(F.col("reason").isNull(),
                                     F.when(is_edit, "amended").otherwise("voided"))

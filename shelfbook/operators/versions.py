@@ -3,10 +3,10 @@
 A change request quotes the ``row_version`` it was prepared against.  It is
 refused when the target row is missing, when the quoted version is not an
 integer, or when it differs from the stored version; a blank version skips
-the check.  Within one batch only the first request per target (by
-``seq``) that passes these checks may change it, since each accepted change raises the version the
-next one would have to quote; later ones are refused as ``conflict`` and can
-be resubmitted.
+the check.  Within one batch only one request may change a target, since an
+accepted change raises the version the next one would have to quote; callers
+refuse the later ones as ``conflict`` once all other checks are made, so a
+refused request blocks nothing.
 """
 
 from __future__ import annotations
@@ -32,13 +32,7 @@ def version_check(requests: DataFrame, current: DataFrame, target_col: str = "ta
                       .when(F.lit(required) & (text == ""), F.lit("missing_version"))
                       .when((text != "") & quoted.isNull(), F.lit("bad_version"))
                       .when((text != "") & (quoted != F.col("_cur_version")), F.lit("stale")))
-    joined = joined.withColumn("_own", own)
-    first = (joined.where("_own is null").groupBy(F.col(target_col).alias("_first_target"))
-             .agg(F.min("seq").alias("_first_seq")))
-    reason = F.coalesce("_own", F.when(F.col("seq") > F.col("_first_seq"), F.lit("conflict")))
-    return (joined.join(first, F.col(target_col) == F.col("_first_target"), "left")
-            .withColumn("version_reason", reason).drop("_own", "_first_target")
-            .drop("_tid", "_first_seq"))
+    return joined.withColumn("version_reason", own).drop("_tid")
 
 
 def first_claims(requests: DataFrame, keys: list[str], taken: str, reason: str = "reason") -> DataFrame:
@@ -62,7 +56,8 @@ def reject_stale_changes(requests: DataFrame, targets: dict[str, DataFrame]) ->
     """
     out = None
     for name, table in targets.items():
-        part = version_check(requests.filter(F.col("table") == name), table, required=True)
+        part = first_claims(version_check(requests.filter(F.col("table") == name), table, required=True),
+                            ["target_id"], "conflict", "version_reason")
         part = part.select("seq", "table", "target_id",
                            F.col("expected_version").cast("string").alias("expected_version"),
                            F.col("_cur_version").alias("current_version"),

@@ -1,10 +1,14 @@
-"""Catalog, matching and return-feed reads as jobs over a data folder."""
+"""Catalog, matching and return-feed jobs over a data folder."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfbook.operators import catalog, matching, returns
+from shelfbook.operators import catalog, edit_forms, matching, returns
+from shelfbook.plans.saving import saved
+from shelfbook.plans.stock_reports import AS_OF
 from shelfbook.sources.tables import Tables
 
 
@@ -44,3 +48,16 @@ def explode_return_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def derive_after_sales(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return returns.derive_after_sales(t["return_inbounds"], t["sales_orders"])
+
+
+def apply_item_edits(spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
+    """Apply the stored product forms; changed products are saved to ``output``."""
+    t = Tables(spark, folder)
+    return saved(spark, edit_forms.apply_item_edits(t["edit_forms"].where("form = 'item'"), t["products"],
+                                                    t["warehouses"], as_of), output)
+
+
+def add_bom_lines(spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
+    """Add the stored requests for bill-of-materials lines; changed products are saved to ``output``."""
+    t = Tables(spark, folder)
+    return saved(spark, edit_forms.add_bom_lines(t["edit_forms"].where("form = 'bom'"), t["products"], as_of), output)

@@ -92,7 +92,7 @@ def test_matches_brute_force_on_random_cases(spark):
             r["seq"] = r["seq"] + 1000 * i
         cases.append(rows)
     all_rows = [r for c in cases for r in c]
-    got = {r.seq: r.accepted for r in admit(spark.createDataFrame(all_rows, SCHEMA), 3).collect()}
+    got = {r.seq: r.accepted for r in admit(spark.createDataFrame(all_rows, SCHEMA)).collect()}
     want = {}
     for c in cases:
         want.update(brute_force(c))
@@ -165,5 +165,5 @@ def test_one_line_requests_match_brute_force(spark):
                              start_locked=Decimal(0), d_on_hand=q, d_locked=Decimal(0),
                              need_available=None, check_on_hand=q < 0, own_locked=Decimal(0)))
     got = {r.seq: r.accepted
-           for r in admit(spark.createDataFrame(rows, SCHEMA), 4).collect()}
+           for r in admit(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == brute_force(rows)

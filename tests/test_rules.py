@@ -11,7 +11,7 @@ from shelfbook.operators.master import register_sites
 from shelfbook.operators.orders import amend_orders, create_orders
 from shelfbook.operators.payments import revise_settlements
 from shelfbook.operators.postings import number
-from shelfbook.operators.versions import reject_stale_changes, version_check
+from shelfbook.operators.versions import first_claims, reject_stale_changes, version_check
 from tests.helpers import D, T0, empty, frame, movements, warehouses
 
 AS_OF = datetime(2026, 7, 1)
@@ -21,7 +21,8 @@ def test_a_refused_request_does_not_block_the_next(spark):
     stored = spark.createDataFrame([(1, 0), (2, 3)], "id long, row_version int")
     asked = spark.createDataFrame([(1, 1, "7"), (2, 1, "0"), (3, 1, "0"), (4, 2, "x"), (5, 2, ""), (6, 9, "0")],
                                   "seq long, target_id long, expected_version string")
-    found = {r.seq: r.version_reason for r in version_check(asked, stored).collect()}
+    checked = first_claims(version_check(asked, stored), ["target_id"], "conflict", "version_reason")
+    found = {r.seq: r.version_reason for r in checked.collect()}
     assert found == {1: "stale", 2: None, 3: "conflict", 4: "bad_version", 5: None, 6: "not_found"}
 
 
@@ -50,10 +51,11 @@ def test_lines_of_a_long_order_have_ids_of_their_own(spark):
 
 def test_only_one_whole_json_object_is_one(spark):
     bodies = ['{"a": "1"}', ' {"a": 1} ', "{'a': '1'}", '{"a": 1} rest', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', "[1]",
-              '"a"', "", '{"a": 1', '{"a": NaN}', "{}", '{"a": "x", "a": "y"}']
+              '"a"', "", '{"a": 1', '{"a": NaN}', "{}", '{"a": "x", "a": "y"}', '{"a":"1"}]}', '{"a":1}] garbage {}',
+              '{"a":1}, "end": 1} {}', '{"a":1}], "end": 1}', '{"a": 1}, "b": {"c": 2}']
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(bodies)], "i int, body string")
     found = {r.i: r.m for r in rows.select("i", json_object("body").alias("m")).collect()}
-    assert found == {i: None for i in range(13)} | {0: {"a": "1"}, 1: {"a": "1"}, 11: {}, 12: {"a": "y"}}
+    assert found == {i: None for i in range(18)} | {0: {"a": "1"}, 1: {"a": "1"}, 11: {}, 12: {"a": "y"}}
 
 
 def test_a_change_must_quote_a_version(spark):

@@ -183,7 +183,7 @@ def test_order_reservation_ship_and_red_flush(spark):
     entries = materialize(shipped.tables["account_entries"])
     red = orders.reverse_orders(spark.createDataFrame([(1, 1, "2")], "seq long, order_id long, "
                                                       "expected_version string"),
-                                so3, products(spark), mv, entries, AS_OF)
+                                so3, products(spark), mv, entries, warehouses(spark), AS_OF)
     assert {r.order_id: (r.status, r.reason) for r in red.verdicts.collect()} == \
         {1: ("reversed", None)}
     rows = {r.order_no: r for r in red.tables["sales_orders"].collect()}
