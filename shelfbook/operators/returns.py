@@ -164,15 +164,16 @@ def event_outcomes(parsed: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def registered_rows(winners: DataFrame, returns: DataFrame, movements: DataFrame,
-                    sales_orders: DataFrame, as_of) -> dict[str, DataFrame]:
+                    sales_orders: DataFrame, as_of, first_id: int = 0) -> dict[str, DataFrame]:
     """New return, movement and after-sales rows for registering events.
 
-    Ids follow the events' arrival order above the stored maxima.
+    Ids follow the events' arrival order above the stored maxima and ``first_id``.
     """
     from shelfbook.operators.ids import add_base, with_positions
     from shelfbook.operators.postings import movement_rows, ts
 
-    ordered = with_positions(winners, ["received_at", "raw_payload", "tracking_no"])
+    ordered = with_positions(winners, ["received_at", "raw_payload", "tracking_no"]).withColumn(
+        "seq", F.col("seq") + F.lit(first_id))
     ordered = add_base(add_base(ordered, returns, "_base_ret"), movements, "_base_mv")
     now = ts(as_of)
     ordered = ordered.withColumn("return_id", F.col("_base_ret") + F.col("seq")).withColumn(

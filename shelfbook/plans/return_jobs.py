@@ -7,17 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfbook.operators import returns
+from shelfbook.plans.saving import save_tables
 from shelfbook.sources.tables import Tables, table_path
 from shelfbook.streaming import returns_stream
 
 AS_OF = datetime(2026, 7, 1, 0, 0, 0)
 
 
-def ingest_returns(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def ingest_returns(spark: SparkSession, folder: str, as_of: datetime = AS_OF, output: str | None = None) -> DataFrame:
+    """Register the whole feed at once; the new rows are saved to ``output``."""
     t = Tables(spark, folder)
-    outcomes, _ = returns.ingest_returns(t["return_events"], t["return_inbounds"], t["products"],
+    outcomes, tables = returns.ingest_returns(t["return_events"], t["return_inbounds"], t["products"],
                                          t["warehouses"], t["stock_movements"],
                                          t["sales_orders"], as_of)
+    save_tables(spark, tables, output)
     return outcomes
 
 
@@ -33,14 +36,15 @@ def stream_returns(spark: SparkSession, folder: str, as_of: datetime = AS_OF,
     t = Tables(spark, folder)
     run = out_dir or returns_stream.new_run_folder(spark, "return-stream")
     returns_stream.run_return_stream(spark, events_path or table_path(folder, "return_events"),
-                                     t, f"{run}/out", f"{run}/progress", max_files_per_trigger)
-    outcomes, _ = returns_stream.stream_results(spark, f"{run}/out", t, as_of)
+                                     t, f"{run}/out", f"{run}/progress", as_of, max_files_per_trigger)
+    outcomes, _ = returns_stream.stream_results(spark, f"{run}/out", t)
     return outcomes
 
 
 def read_return_scans(spark: SparkSession, folder: str) -> DataFrame:
-    """External scans with field fallbacks (the external registry is optional)."""
-    return returns.read_return_scans(Tables(spark, folder)["scan_records"])
+    """External scans, with the fields of announced returns where a scan has none."""
+    t = Tables(spark, folder)
+    return returns.read_return_scans(t["scan_records"], t["customer_returns"])
 
 
 def sync_returns(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

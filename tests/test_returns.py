@@ -11,7 +11,8 @@ import pytest
 
 from shelfbook.operators import returns
 from shelfbook.plans import return_jobs
-from shelfbook.sources.tables import SCHEMAS
+from shelfbook.sources.tables import SCHEMAS, Tables
+from shelfbook.streaming import returns_stream
 
 AS_OF = datetime(2026, 7, 1)
 
@@ -159,6 +160,19 @@ def test_stream_restart_resumes_without_repeats(spark, odd_dir):
     got = _rows(return_jobs.stream_returns(spark, odd_dir, events_path=feed, out_dir=run,
                                            max_files_per_trigger=1))
     assert got == want
+    t = Tables(spark, odd_dir)
+    _, batch = returns.ingest_returns(t["return_events"], t["return_inbounds"], t["products"], t["warehouses"],
+                                      t["stock_movements"], t["sales_orders"], AS_OF)
+    _, streamed = returns_stream.stream_results(spark, f"{run}/out", t)
+    assert streamed.keys() == batch.keys()
+    for name, rows in batch.items():
+        # New ids follow the batches; everything else is the same.
+        columns = [c for c in rows.columns if c not in ("id", "return_id", "stock_movement_id")]
+        assert sorted(map(repr, streamed[name].select(columns).collect())) == sorted(map(repr, rows.select(columns).collect()))
+        if "id" in rows.columns:
+            assert streamed[name].select("id").distinct().count() == streamed[name].count()
+    moves = {r.id: r.source_no for r in streamed["stock_movements"].collect()}
+    assert {r.stock_movement_id: r.tracking_no for r in streamed["return_inbounds"].where("stock_movement_id IS NOT NULL").collect()} == moves
 
 
 def brute_force_sync(folder):
