@@ -107,7 +107,7 @@ def test_lines_are_grouped_as_by_all_pairs(spark, words_per_edit, recall):
             base = words(1000 * n + k, n)
             made.append(base)
             line = list(base)
-            for at in drawn.integers(0, n - 2, max(1, n // words_per_edit)):
+            for at in drawn.integers(0, n - n // words_per_edit - 1, max(1, n // words_per_edit)):
                 line[at:at + 1] = [[], ["new"], [line[at], "more"]][drawn.integers(0, 3)]
             made.append(line)
     made = [made[i] for i in drawn.permutation(len(made))]
