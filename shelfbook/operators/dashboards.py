@@ -9,6 +9,7 @@ to the driver.  The quarter window starts at the calendar quarter holding
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -278,3 +279,32 @@ def owner_dashboard(movements: DataFrame, sales_orders: DataFrame, scans: DataFr
     for part in (sellers, rs, tr, recent, low):
         out = out.unionByName(part)
     return out
+
+
+def team_lists(sales_orders: DataFrame, returns: DataFrame, documents: DataFrame, low_stock: DataFrame,
+               suggestions: DataFrame, limit: int = 8) -> DataFrame:
+    """The short lists of the team pages as ``(team, list, position, reference)``.
+
+    Orders, returns and documents are the latest ones of any status.
+    ``low_stock`` comes ranked; purchase suggestions are listed by how far
+    stock is below safety, then by recent sales.
+    """
+    latest = [F.col("created_at").desc(), F.col("id").desc()]
+    short = [(F.col("safety_stock") - F.col("stock")).desc(), F.col("sales_30").desc(), F.col("item_id")]
+
+    def entries(rows: DataFrame, name: str, reference: str, order: list, *teams: str) -> DataFrame:
+        top = ranked_top_k(rows.select(reference, *[c for c in ("created_at", "id", "rank", "item_id", "safety_stock", "stock", "sales_30")
+                                                    if c in rows.columns]), limit, *order, rank_col="position")
+        return top.select(F.explode(F.array(*map(F.lit, teams))).alias("team"), F.lit(name).alias("list"),
+                          F.col("position").cast("int").alias("position"), F.col(reference).alias("reference"))
+
+    def of_type(kind: str) -> DataFrame:
+        return documents.where(F.col("document_type") == kind)
+
+    parts = [entries(sales_orders, "orders", "order_no", latest, "warehouse", "sales"),
+             entries(returns, "returns", "tracking_no", latest, "warehouse"),
+             entries(of_type("purchase"), "documents", "document_no", latest, "purchase"),
+             entries(of_type("sale"), "documents", "document_no", latest, "sales"),
+             entries(low_stock, "low_stock", "item_code", [F.col("rank")], "warehouse"),
+             entries(suggestions, "suggestions", "item_code", short, "purchase")]
+    return reduce(DataFrame.union, parts)

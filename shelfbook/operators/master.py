@@ -68,7 +68,7 @@ def upsert_items(requests: DataFrame, products: DataFrame, warehouses: DataFrame
     missing = ((F.col("item_code") == "") | (F.col("item_name") == "")
                | ~F.col("item_type").isin(*ITEM_TYPE_LABELS))
     known = products.select(F.col("id"), F.lit(True).alias("_exists"), "created_at",
-                            "bom", F.col("is_producible").alias("_prod"),
+                            "bom", F.col("is_producible").alias("_prod"), F.col("is_sellable").alias("_sell"),
                             F.col("is_packaging").alias("_pack"),
                             F.col("default_location_id").alias("_bin"), F.col("note").alias("_note"))
     req = req.join(known, "id", "left")
@@ -99,7 +99,7 @@ def upsert_items(requests: DataFrame, products: DataFrame, warehouses: DataFrame
         _num("lead_days", "int").alias("lead_days"),
         F.coalesce("_prod", F.lit(False)).alias("is_producible"),
         F.coalesce("_pack", F.col("item_type") == "packaging").alias("is_packaging"),
-        (F.col("item_type") == "finished").alias("is_sellable"),
+        F.coalesce("_sell", F.col("item_type") == "finished").alias("is_sellable"),
         F.coalesce(F.col("is_active").cast("boolean"), F.lit(True)).alias("is_active"),
         _num("safety_stock").alias("safety_stock"), _num("purchase_price").alias("purchase_price"),
         _num("cost_price").alias("cost_price"), _num("sale_price").alias("sale_price"),

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfbook.operators import dashboards
+from shelfbook.plans import stock_reports
+from shelfbook.plans.stock_reports import AS_OF
 from shelfbook.sources.tables import Tables
 
 # Standard instant of the quarter reports: midday of the last stored day.
@@ -61,3 +63,11 @@ def owner_dashboard(spark: SparkSession, folder: str, as_of: datetime = QUARTER_
     t = Tables(spark, folder)
     return dashboards.owner_dashboard(t["stock_movements"], t["sales_orders"], t["scan_records"],
                                       t["products"], as_of)
+
+
+def team_lists(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What each team sees first: latest orders, returns and documents, low stock and what to buy."""
+    t = Tables(spark, folder)
+    return dashboards.team_lists(t["sales_orders"], t["return_inbounds"], t["trade_documents"],
+                                 stock_reports.warehouse_low_stock(spark, folder),
+                                 stock_reports.purchase_suggestions(spark, folder, as_of))
