@@ -50,6 +50,52 @@ def movement_history(movements: DataFrame) -> DataFrame:
     return created.unionByName(updated).unionByName(voided)
 
 
+#: Tables whose changes are logged: the record kind and the column of its number.
+LOGGED = {"sales_orders": ("order", "order_no"), "trade_documents": ("document", "document_no"),
+          "account_entries": ("account_entry", "entry_no"), "platform_settlements": ("settlement", "settlement_no")}
+#: Columns that every change touches.
+BOOKKEEPING = ("row_version", "updated_at")
+
+
+def record_history(rows: DataFrame, entity_type: str, number: str) -> DataFrame:
+    """The trail that stored orders, documents, entries or settlements imply.
+
+    A create per row, an update per version step, and one row for the status
+    of what was voided, reversed, cancelled or shipped.
+    """
+    done = F.col("status").isin("voided", "reversed", "cancelled", "shipped")
+    actor = F.coalesce("created_by", F.lit("")) if "created_by" in rows.columns else F.lit("")
+    stamps = [F.col(c) for c in ("voided_at", "shipped_at", "updated_at", "created_at") if c in rows.columns]
+    changed = F.coalesce("updated_at", "created_at")
+    edits = F.greatest(F.col("row_version") - done.cast("int"), F.lit(0))
+    steps = rows.withColumn("_step", F.explode(F.sequence(F.lit(0), edits.cast("int")))).where("_step > 0")
+    return (log_rows(rows, entity_type, F.col("id"), "create", "created", F.col(number), actor, F.col("created_at"))
+            .unionByName(log_rows(steps, entity_type, F.col("id"), "update", "edited", F.format_string("version %d", "_step"), actor, changed))
+            .unionByName(log_rows(rows.where(done), entity_type, F.col("id"), "status", "status changed", F.col("status"), actor,
+                                  F.coalesce(*stamps))))
+
+
+def field_changes(before: DataFrame, after: DataFrame, entity_type: str, actor: str, as_of: datetime) -> DataFrame:
+    """One log row per field that differs between two versions of a table's rows.
+
+    ``after`` may hold only the rows that a write operator changed.  A row that
+    ``before`` lacks is one 'create'; versions and update times don't count.
+    """
+    names = [c for c in after.columns if c not in ("id", *BOOKKEEPING)]
+
+    def text(row: str, name: str) -> Column:
+        nested = after.schema[name].dataType.typeName() in ("array", "struct", "map")
+        return F.to_json(f"{row}.{name}") if nested else F.col(f"{row}.{name}").cast("string")
+
+    old = before.select("id", F.struct(*names).alias("old"))
+    both = after.select("id", F.struct(*names).alias("new")).join(old, "id", "left")
+    fields = F.array(*[F.struct(F.lit(name).alias("name"), text("old", name).alias("was"), text("new", name).alias("now")) for name in names])
+    changed = both.where("old IS NOT NULL").select("id", F.explode(F.filter(fields, lambda x: ~x["was"].eqNullSafe(x["now"]))).alias("field"))
+    detail = F.concat("field.name", F.lit(": "), F.coalesce("field.was", F.lit("-")), F.lit(" -> "), F.coalesce("field.now", F.lit("-")))
+    return (log_rows(changed, entity_type, F.col("id"), "update", "field changed", detail, actor, as_of)
+            .unionByName(log_rows(both.where("old IS NULL"), entity_type, F.col("id"), "create", "created", F.lit(""), actor, as_of)))
+
+
 def latest_logs(logs: DataFrame, limit: int = 50) -> DataFrame:
     """The newest ``limit`` log rows per entity (ties broken by action)."""
     w = Window.partitionBy("entity_type", "entity_id").orderBy(

@@ -98,8 +98,11 @@ def lookup_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_trail(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
-    """The trail the stock ledger implies, newest ``limit`` rows per movement."""
+    """The trail that the stored records imply, newest ``limit`` rows per record."""
     from shelfbook.operators import audit
 
     t = Tables(spark, folder)
-    return audit.latest_logs(audit.movement_history(t["stock_movements"]), limit)
+    logs = audit.movement_history(t["stock_movements"])
+    for table, (entity_type, number) in audit.LOGGED.items():
+        logs = logs.unionByName(audit.record_history(t[table], entity_type, number))
+    return audit.latest_logs(logs, limit)

@@ -6,7 +6,7 @@ office uses.  Every report holds all rows; nothing is cut to a page size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfbook.functions.labels import ITEM_TYPE_LABELS, PARTNER_TYPE_LABELS, decode
@@ -74,23 +74,15 @@ def report_frames(t: Tables) -> dict[str, DataFrame]:
 
 def export_report(t: Tables, out_dir: str, kinds: tuple[str, ...] = REPORTS,
                   fmt: str = "csv") -> DataFrame:
-    """Write the chosen reports under ``out_dir/<report>`` and return a manifest
-    ``(report, path, rows)`` read back from what was written."""
+    """Write the chosen reports under ``out_dir/<report>`` and return a manifest ``(report, path, rows)``.
+
+    Rows are counted while they are written.
+    """
     frames = report_frames(t)
-    spark = t.spark
     manifest = []
     for kind in kinds:
-        path = f"{out_dir.rstrip('/')}/{kind}"
-        writer = frames[kind].write.mode("overwrite")
-        if fmt == "csv":
-            writer.option("header", True).csv(path)
-            written = spark.read.option("header", True).csv(path)
-        else:
-            writer.parquet(path)
-            written = spark.read.parquet(path)
-        manifest.append(written.agg(F.count(F.lit(1)).alias("rows"))
-                        .select(F.lit(kind).alias("report"), F.lit(path).alias("path"), "rows"))
-    out = manifest[0]
-    for m in manifest[1:]:
-        out = out.unionByName(m)
-    return out
+        path, seen = f"{out_dir.rstrip('/')}/{kind}", Observation()
+        writer = frames[kind].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer.option("header", fmt == "csv").format(fmt).save(path)
+        manifest.append((kind, path, seen.get["rows"]))
+    return t.spark.createDataFrame(manifest, "report string, path string, rows long")
