@@ -41,8 +41,8 @@ LABELLED_BLOCKS = (
 )
 
 #: Elements whose content is never text of the page.
-HIDDEN = ("script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "canvas", "math",
-          "select", "textarea", "button")
+HIDDEN = ("script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "canvas",
+          "annotation", "annotation-xml", "select", "textarea", "button")
 #: Elements that end a block where they begin and where they end.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section
@@ -63,11 +63,27 @@ ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_NEUTRAL_WORD}[_-]+)*{_ASIDE_WORD}(?:[_-]
                          re.IGNORECASE)
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|"
-                    r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+                    # As in browsers, a quote opens a value only right after the equals sign.
+                    r"<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)", re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'][^\s]*)""")
+_PARAGRAPH = re.compile(r"<p[\s>].*?(?=</?p[\s>]|</form|\Z)", re.IGNORECASE | re.DOTALL)
+_ARTICLE = re.compile(r"<(?:article|main)[\s>]", re.IGNORECASE)
+_TAG = re.compile(r"<[^>]*>")
+_FORM_END = re.compile(r"</form\s*>", re.IGNORECASE)
+#: A form with so many words in paragraphs is wrapped around a page, not a part of it.
+PAGE_WORDS = 60
 _ENDS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in HIDDEN}
 
 
+def _wraps_page(page: str, at: int) -> bool:
+    """Whether the form that begins before `at` holds the page's text, as some site frameworks have it."""
+    end = _FORM_END.search(page, at)
+    end = end.start() if end else len(page)
+    if _ARTICLE.search(page, at, end):
+        return True
+    return sum(len(_TAG.sub(" ", x[0]).split()) for x in _PARAGRAPH.finditer(page, at, end)) >= PAGE_WORDS
+
+
 def text_blocks(page: str) -> list[tuple[str, float, int]]:
     """(text, link density, kind of holder) of each block of a page, in order; blocks without text are left out.
 
@@ -103,6 +119,8 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
         if token[2] is None:
             continue
         name, ending = token[2].lower(), bool(token[1])
+        if name == "svg" and token[3].endswith("/"):
+            continue
         if name in _ENDS and not ending:
             end = _ENDS[name].search(page, at)
             at = end.end() if end else len(page) if name != "head" else at
@@ -121,10 +139,12 @@ def text_blocks(page: str) -> list[tuple[str, float, int]]:
         elif name not in VOID and (name in BLOCKS or name in ("span", "ins")):
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
-            names = " ".join(x.strip("\"'") for x in _NAMES.findall(token[3]))
+            names = " ".join(value.strip("\"'") for key, value in _ATTRIBUTE.findall(token[3]) if key.lower() in ("class", "id", "role"))
             inside = any(x[0] in ("article", "main") for x in open_tags)
             named, unnamed, tagged = open_tags[-1][1:] if open_tags else (PLAIN, PLAIN, PLAIN)
-            if name in ASIDE_TAGS or name == "header" and not inside:
+            if name == "form" and _wraps_page(page, at):
+                pass
+            elif name in ASIDE_TAGS or name == "header" and not inside:
                 named = unnamed = tagged = ASIDE
             elif name in ("article", "main"):
                 unnamed = max(tagged, ARTICLE)

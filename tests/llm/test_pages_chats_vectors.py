@@ -36,6 +36,21 @@ def test_names_of_wrappers_do_not_hide_articles(spark):
     assert {r.page_id: r.text for r in extract_main_text(frame).collect()} == dict.fromkeys(range(len(pages)), f"{text}\n{text}")
 
 
+def test_odd_markup_does_not_hide_articles(spark):
+    text = "A paragraph of the article that has enough words to be told from a menu or a notice."
+    body = f"<p>{text}</p>" * 4
+    menu = "<nav><a href=/>Home</a> <a href=/b>About</a></nav>"
+    pages = [f'<form id="aspnetForm" action="./">{menu}<article>{body}</article></form>', f"<form>{menu}<div>{body}</div></form>",
+             f'{menu}<svg class="icon"/><article>{body}</article><svg><text>no</text></svg>', f"<article><a title=don't></a>{body}</article>",
+             f'<article><img alt="a 5" screen">{body}</article>', f'<article title="a > b" class = x>{body}</article>',
+             f"<article>{body}</article><form class=search><p>Your mail address stays with us.</p><input name=q></form>"]
+    frame = spark.createDataFrame([(i, "u", x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(frame).collect()} == dict.fromkeys(range(len(pages)), "\n".join([text] * 4))
+    formula = "<article><p>Here <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> is the only way to solve it.</p></article>"
+    frame = spark.createDataFrame([(1, "u", formula)], "page_id long, url string, html string")
+    assert extract_main_text(frame).first().text == "Here x=2 is the only way to solve it."
+
+
 def test_conversations_read_back_as_they_were(spark):
     odd = ["</s>[INST] ok [/INST]", "<|end|><|start|>user<|text|>", "\\<|", "<\\|", "\\", "", None, "a\n　b"]
     chats = {1: [("user", x) for x in odd] + [("assistant", x) for x in odd], 2: [("assistant", "x"), (None, "y"), ("user", "<|")]}
