@@ -6,11 +6,12 @@ office uses.  Every report holds all rows; nothing is cut to a page size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfbook.functions.labels import ITEM_TYPE_LABELS, PARTNER_TYPE_LABELS, decode
 from shelfbook.operators import finance, search, stock
+from shelfbook.session import materialize
 from shelfbook.sources.tables import Tables
 
 # Column labels of each report, in order.
@@ -76,13 +77,12 @@ def export_report(t: Tables, out_dir: str, kinds: tuple[str, ...] = REPORTS,
                   fmt: str = "csv") -> DataFrame:
     """Write the chosen reports under ``out_dir/<report>`` and return a manifest ``(report, path, rows)``.
 
-    Rows are counted while they are written.
+    Each report is computed once; its rows are counted, not the lines of its files.
     """
     frames = report_frames(t)
     manifest = []
     for kind in kinds:
-        path, seen = f"{out_dir.rstrip('/')}/{kind}", Observation()
-        writer = frames[kind].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-        writer.option("header", fmt == "csv").format(fmt).save(path)
-        manifest.append((kind, path, seen.get["rows"]))
+        path, rows = f"{out_dir.rstrip('/')}/{kind}", materialize(frames[kind])
+        rows.write.mode("overwrite").option("header", fmt == "csv").format(fmt).save(path)
+        manifest.append((kind, path, rows.count()))
     return t.spark.createDataFrame(manifest, "report string, path string, rows long")
