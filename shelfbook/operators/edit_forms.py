@@ -15,7 +15,7 @@ from shelfbook.functions.text import clean_text, utrim
 from shelfbook.operators import admission
 from shelfbook.operators.audit import log_rows
 from shelfbook.operators.common import d28, default_warehouse_id, zero
-from shelfbook.operators.ids import add_base
+from shelfbook.operators.ids import add_base, with_positions
 from shelfbook.operators.master import MasterChanges
 from shelfbook.operators.orders import DEFAULT_PLATFORM, OPEN_STATUSES, OrderChanges, locked_orders, stock_start
 from shelfbook.operators.postings import ts
@@ -85,7 +85,9 @@ def edit_order_headers(forms: DataFrame, sales_orders: DataFrame, movements: Dat
     ok = judged.where(accepted)
     header = ok.select(F.col("order_id").alias("id"), *[F.col(name).alias(f"_{name}") for name in HEADER])
     changed = sales_orders.join(header, "id").withColumns({name: F.col(f"_{name}") for name in HEADER}).select(sales_orders.columns)
-    locked = ok.where("_status = 'locked'").select("seq", "order_id", F.col("warehouse_id").alias("order_warehouse"))
+    # New locks are numbered by the place of their form: form ids have gaps and may be too large to count from.
+    locked = with_positions(ok.where("_status = 'locked'").select(F.col("seq").alias("_form"), "order_id",
+                                                                  F.col("warehouse_id").alias("order_warehouse")), ["_form"])
     pending = changed.where("status <> 'locked'").withColumns({"row_version": F.col("row_version") + 1, "updated_at": ts(as_of)})
     rows = pending.unionByName(locked_orders(locked, changed, as_of, numbered=sales_orders))
     logs = log_rows(ok, "order", F.col("order_id"), "update", "order header edited", F.col("order_no"), actor, as_of)

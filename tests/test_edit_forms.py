@@ -121,6 +121,17 @@ def test_reservations_move_with_the_order(spark):
     assert len(set(ids)) == 6
 
 
+def test_form_ids_may_be_large(spark):
+    line = dict(id=1, item_id=1, quantity=D(1), sale_price=D(0), line_amount=D(0), shipped_quantity=D(0))
+    so = frame(spark, "sales_orders", [dict(id=i, order_no=f"A{i}", source_channel="manual", row_version=1, total_amount=0, created_at=T0,
+                                            updated_at=T0, status="locked", warehouse_id=1, lines=[line, line]) for i in (1, 2)])
+    asked = spark.createDataFrame([(2 ** 62 + i, i) for i in (1, 2)], "id long, order_id long").selectExpr(
+        "*", "'' expected_version", "'' order_no", "'' platform", "'' shop_name", "1L customer_id", "'' customer_name", "1L warehouse_id", "'' note")
+    result = edit_forms.edit_order_headers(asked, so, ledger(spark, [(1, 1, 9, "adjust_in", "manual")]), warehouses(spark), AS_OF)
+    assert {(r.seq, r.status) for r in result.verdicts.collect()} == {(2 ** 62 + 1, "accepted"), (2 ** 62 + 2, "accepted")}
+    assert len({x.id for o in result.tables["sales_orders"].collect() for x in o.locks}) == 4
+
+
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
 def test_item_and_bom_forms_match_plain_loops(spark, request, tmp_path, which):
     folder = request.getfixturevalue(which)
