@@ -11,10 +11,13 @@ refused request blocks nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfbook.functions.text import clean_text
+from shelfbook.session import partitions_for
 
 
 def version_check(requests: DataFrame, current: DataFrame, target_col: str = "target_id",
@@ -52,17 +55,21 @@ def reject_stale_changes(requests: DataFrame, targets: dict[str, DataFrame]) ->
     ``requests`` holds ``seq, table, target_id, expected_version``; ``targets``
     maps each table name to its current rows.  Returns ``seq, table,
     target_id, expected_version, current_version, status, reason``.  Every
-    request must quote a version here.
+    request must quote a version here.  Requests are dealt out by target, to
+    more tasks the more rows there are.
     """
-    out = None
-    for name, table in targets.items():
-        part = first_claims(version_check(requests.filter(F.col("table") == name), table, required=True),
-                            ["target_id"], "conflict", "version_reason")
-        part = part.select("seq", "table", "target_id",
-                           F.col("expected_version").cast("string").alias("expected_version"),
-                           F.col("_cur_version").alias("current_version"),
-                           F.when(F.col("version_reason").isNull(), "accepted")
-                           .otherwise("rejected").alias("status"),
-                           F.col("version_reason").alias("reason"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    def target(table: Column, key: str) -> Column:
+        return F.struct(table.alias("table"), F.col(key).cast("long").alias("id"))
+
+    current = reduce(DataFrame.unionByName, [
+        table.where("id IS NOT NULL").select(target(F.lit(name), "id").alias("id"), "row_version") for name, table in targets.items()])
+    known = requests.where(F.col("table").isin(*targets)).withColumn("_target", target(F.col("table"), "target_id"))
+    tasks = partitions_for(requests.sparkSession, known.count() + current.count())
+    checked = version_check(known.repartition(tasks, "_target"), current, "_target", required=True)
+    # One pass over each target's requests: joining their first one would sort them all again.
+    first = F.min(F.when(F.col("version_reason").isNull(), F.col("seq"))).over(Window.partitionBy("_target"))
+    reason = F.coalesce("version_reason", F.when(F.col("seq") > F.col("_first"), F.lit("conflict")))
+    return checked.withColumn("_first", first).withColumn("reason", reason).select(
+        "seq", "table", "target_id", F.col("expected_version").cast("string").alias("expected_version"),
+        F.col("_cur_version").alias("current_version"),
+        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"), "reason")

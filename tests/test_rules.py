@@ -4,9 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from shelfbook import session
 from shelfbook.functions.jsontext import json_object
 from shelfbook.operators.audit import movement_history
-from shelfbook.operators.ids import line_number
+from shelfbook.operators.ids import line_number, with_positions
 from shelfbook.operators.master import register_sites
 from shelfbook.operators.orders import amend_orders, create_orders
 from shelfbook.operators.payments import revise_settlements
@@ -108,3 +109,15 @@ def test_every_edit_of_a_movement_has_a_log_row(spark):
     rows = movements(spark, [(1, 1, 3, "adjust_in", "manual")]).withColumn("row_version", F.lit(3))
     assert sorted((r.action, r.detail) for r in movement_history(rows).where("action = 'update'").collect()) == [
         ("update", "version 1"), ("update", "version 2"), ("update", "version 3")]
+
+
+def test_large_batches_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    rows = with_positions(spark.range(0, 3000, 3).select((3000 - F.col("id")).alias("id")), ["id"])
+    assert [r.seq for r in rows.orderBy("id").collect()] == list(range(1, 1001))
+    assert max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) <= 200
+    stored = spark.range(1000).selectExpr("id", "1 row_version")
+    asked = spark.range(2000).selectExpr("id seq", "'t' table", "id % 1000 target_id", "'1' expected_version")
+    verdicts = reject_stale_changes(asked, {"t": stored})
+    assert verdicts.where("(reason is null) <> (seq < 1000)").isEmpty() and verdicts.count() == 2000
+    assert max(r["count"] for r in verdicts.groupBy(F.spark_partition_id()).count().collect()) <= 200
