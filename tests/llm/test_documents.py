@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shelfbook.llm import line_dedup
 from shelfbook.llm.decontamination import find_leaks, without_leaks
 from shelfbook.llm.line_dedup import drop_repeated_lines
 from shelfbook.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -89,6 +90,17 @@ def test_nearly_equal_long_lines_are_one(spark):
     assert {r.doc_id: r.removed_lines for r in drop_repeated_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
 
 
+def test_all_lines_of_a_crowded_block_are_compared(spark, monkeypatch):
+    # Made up: forty lines and a slightly changed copy of each, all with one SimHash.
+    letters = "abcdefghijklmnopqrstuvwxyzäöüßéèêëîïôùûç"
+    lines = [" ".join(x * n for n in range(1, 9)) for x in letters]
+    docs = table(spark, {i: line for i, line in enumerate(lines + [f"{line} again" for line in lines])})
+    monkeypatch.setattr(line_dedup, "PORTION", 7)
+    monkeypatch.setattr(line_dedup, "_signed", lambda found: found.groupBy("line").count().selectExpr(
+        "line", "count times", *[f"0L sim{i}" for i in range(4)]))
+    assert {r.doc_id for r in drop_repeated_lines(docs).where("removed_lines = 1").collect()} == set(range(40, 80))
+
+
 def edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
