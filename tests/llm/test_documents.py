@@ -97,10 +97,28 @@ def test_all_lines_of_a_crowded_block_are_compared(spark, monkeypatch):
     docs = table(spark, {i: line for i, line in enumerate(lines + [f"{line} again" for line in lines])})
     monkeypatch.setattr(line_dedup, "PORTION", 7)
     monkeypatch.setattr(line_dedup, "_signed", lambda found: found.groupBy("line").count().selectExpr(
-        "line", "count times", *[f"0L sim{i}" for i in range(4)]))
+        "line", "count times", "0 n", "0L odd", *[f"0L sim{i}" for i in range(4)]))
     assert {r.doc_id for r in drop_repeated_lines(docs).where("removed_lines = 1").collect()} == set(range(40, 80))
 
 
+@pytest.mark.parametrize("few_pairs", [0, 100])
+def test_only_lines_that_few_edits_may_link_are_paired_in_a_crowded_block(spark, monkeypatch, few_pairs):
+    # Made up: unlike lines of many lengths and a slightly changed copy of each, all with one SimHash.
+    lines = [words(i, 8 + i) for i in range(40)]
+    docs = table(spark, dict(enumerate(" ".join(x) for x in lines + [[*x[:4], "changed", *x[5:]] for x in lines])))
+    signed, crowded_pairs, paired = line_dedup._signed, line_dedup._crowded_pairs, []
+
+    def counted(*args):
+        paired.append(crowded_pairs(*args))
+        return paired[-1]
+
+    monkeypatch.setattr(line_dedup, "FEW_PAIRS", few_pairs)
+    monkeypatch.setattr(line_dedup, "_crowded_pairs", counted)
+    monkeypatch.setattr(line_dedup, "_signed", lambda found: signed(found).withColumns({f"sim{i}": F.lit(0).cast("long") for i in range(4)}))
+    assert {r.doc_id for r in drop_repeated_lines(docs).where("removed_lines = 1").collect()} == set(range(40, 80))
+    assert 0 < paired[0].count() < 80 * 79 / 2 / 2
+
+
 def edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
