@@ -95,7 +95,7 @@ def pack_documents(docs: DataFrame, path: str, end_id: int = END_ID, capacity: i
                 offset = 0
                 for doc, start, ids, total in pieces:
                     out.append((doc, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), total, sequence, offset,
-                                ids.astype(np.int32)))
+                                ids.astype(np.int32) if with_ids else None))
                     offset += len(ids)
                 sequence += 1
             columns = list(zip(*out, strict=True))

@@ -20,7 +20,6 @@ from shelfbook.llm.shingles import chunk_hashes, text_slices
 
 #: Distinct pieces that a worker holds twice at most: the latest ones, and those before them.
 REMEMBERED = 500_000
-SLICE_BYTES = 4 << 20
 #: Letters that lower-casing and composing leave as one letter each.
 LETTERS = "".join(filter(str.isalpha, map(chr, [*range(65, 123), *range(192, 256)])))
 #: Marks that never belong to the word before them; an apostrophe may.
@@ -94,7 +93,7 @@ class WordEncoder:
 
     def _encode_plain(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of texts without added tokens."""
-        for _, data, offsets in text_slices(texts, SLICE_BYTES):
+        for _, data, offsets in text_slices(texts):
             hashes, begins, ends, at = chunk_hashes(data, offsets)
             distinct = np.sort(hashes)
             distinct = distinct[np.concatenate(([True], distinct[1:] != distinct[:-1]))] if len(distinct) else distinct
@@ -103,15 +102,13 @@ class WordEncoder:
             where[which] = np.arange(len(hashes))
             if len(self.known) > REMEMBERED:
                 self.known, self.older = {}, self.known
-            parts = []
-            for key, begin, end in zip(distinct.tolist(), begins[where].tolist(), ends[where].tolist(), strict=True):
-                ids = self.known.get(key)
+            keys = distinct.tolist()
+            parts = list(map(self.known.get, keys))
+            for i in [i for i, ids in enumerate(parts) if ids is None]:
+                ids = self.older.get(keys[i])
                 if ids is None:
-                    ids = self.older.get(key)
-                    if ids is None:
-                        ids = self._encode_piece(data[begin:end].tobytes().decode("utf-8", "replace"))
-                    self.known[key] = ids
-                parts.append(ids)
+                    ids = self._encode_piece(data[begins[where[i]]:ends[where[i]]].tobytes().decode("utf-8", "replace"))
+                self.known[keys[i]] = parts[i] = ids
             pool = np.frombuffer(b"".join(parts), np.uint32)
             size = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
             start, n = np.cumsum(size) - size, size[which]

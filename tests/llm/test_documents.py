@@ -1,6 +1,7 @@
 """Jobs on documents, against plain versions of what they compute.  All texts are made up for the tests."""
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -267,3 +268,15 @@ def test_long_words_made_to_look_alike_are_told_apart(spark):
     assert one.tolist() != two.tolist()
     found = near_duplicates(table(spark, dict(enumerate(pair.to_pylist()))))
     assert found.select("component_id").distinct().count() == 2
+
+
+def test_encoding_a_large_batch_takes_little_memory():
+    texts = pa.array([" ".join(words(i, 200_000)) for i in range(8)])
+    tokenizer = encoder(tokenizer_file("word_bpe_49k.json"))
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in tokenizer.encode(texts)) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 << 20
