@@ -1,5 +1,6 @@
 """Jobs on documents, against plain versions of what they compute.  All texts are made up for the tests."""
 
+import os
 import re
 import tracemalloc
 import zlib
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfbook.llm import line_dedup
+from shelfbook.llm import line_dedup, storage
 from shelfbook.llm.decontamination import find_leaks, without_leaks
 from shelfbook.llm.line_dedup import drop_repeated_lines
 from shelfbook.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -280,3 +281,11 @@ def test_encoding_a_large_batch_takes_little_memory():
     finally:
         tracemalloc.stop()
     assert peak < 80 << 20
+
+
+def test_tables_that_a_search_for_repeated_lines_has_used_are_deleted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "checkpoint_dir", lambda spark: str(tmp_path))
+    line = " ".join(words(1, 20))
+    found = drop_repeated_lines(table(spark, {1: line, 2: f"{line} again", 3: " ".join(words(2, 20))}))
+    assert {x.rsplit("-", 1)[0] for x in os.listdir(tmp_path)} == {"crowded-blocks", "repeated-lines"}
+    assert {x.doc_id: x.removed_lines for x in found.collect()} == {1: 0, 2: 1, 3: 0}
