@@ -36,32 +36,38 @@ def difference(sizes: list[int], ways: int) -> list[list[int]]:
     Each size starts as a partition of its own, all other parts empty.  The two
     partitions with the largest spread are merged, largest parts with smallest.
     """
-    heap = []
+    # Parts are numbers: 0 is empty, i + 1 holds index i alone, and larger ones join two others.
+    heap, halves, free = [], np.zeros((2, 2 * len(sizes) + 1), np.int64), len(sizes) + 1
     for i, size in enumerate(sizes):
-        sums = np.zeros(ways, np.int64)
-        sums[-1] = size
-        heap.append((-size, i, sums, [None] * (ways - 1) + [(i,)]))
+        sums, parts = np.zeros((2, ways), np.int64)
+        sums[-1], parts[-1] = size, i + 1
+        heap.append((-size, i, sums, parts))
     heapq.heapify(heap)
     count = len(heap)
     while len(heap) > 1:
         _, _, one, one_parts = heapq.heappop(heap)
-        _, _, two, two_parts = heapq.heappop(heap)
-        sums = one + two[::-1]
-        parts = [(a, b) if a and b else a or b for a, b in zip(one_parts, reversed(two_parts), strict=True)]
-        order = np.argsort(sums, kind="stable")
+        _, _, two, two_parts = heap[0]
+        sums, two_parts = one + two[::-1], two_parts[::-1]
+        parts, both = one_parts + two_parts, np.flatnonzero(one_parts * two_parts)
+        if len(both):
+            joined = slice(free, free + len(both))
+            halves[0, joined], halves[1, joined] = one_parts[both], two_parts[both]
+            parts[both] = np.arange(free, joined.stop)
+            free = joined.stop
+        order = sums.argsort(kind="stable")
         sums = sums[order]
+        sums -= sums[0]
         count += 1
-        heapq.heappush(heap, (-int(sums[-1] - sums[0]), count, sums - sums[0], [parts[k] for k in order.tolist()]))
-    found = []
-    for part in heap[0][3] if heap else []:
-        members, open_parts = [], [part] if part else []
-        while open_parts:
-            top = open_parts.pop()
-            if len(top) == 1:
-                members.append(top[0])
-            else:
-                open_parts.extend(top)
-        found.append(sorted(members))
+        heapq.heapreplace(heap, (-int(sums[-1]), count, sums, parts[order]))
+    found = [[] for _ in range(ways if heap else 0)]
+    way = np.zeros(free, np.int64)
+    if heap:
+        way[heap[0][3]] = np.arange(ways)
+    way, (left, right) = way.tolist(), halves.tolist()
+    for part in range(free - 1, len(sizes), -1):
+        way[left[part]] = way[right[part]] = way[part]
+    for i in range(len(sizes)):
+        found[way[i + 1]].append(i)
     return found
 
 

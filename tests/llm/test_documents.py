@@ -2,6 +2,7 @@
 
 import os
 import re
+import sys
 import tracemalloc
 import zlib
 
@@ -15,7 +16,7 @@ from shelfbook.llm import line_dedup, storage
 from shelfbook.llm.decontamination import find_leaks, without_leaks
 from shelfbook.llm.line_dedup import drop_repeated_lines
 from shelfbook.llm.near_duplicates import near_duplicates, without_near_duplicates
-from shelfbook.llm.packing import deal, pack_documents
+from shelfbook.llm.packing import deal, difference, pack_documents
 from shelfbook.llm.secrets import find_secrets
 from shelfbook.llm.token_files import describe_token_files, pack_bits, unpack_bits, write_token_files
 from shelfbook.llm.token_ids import encoder, tokenizer_file
@@ -214,6 +215,27 @@ def test_sequences_are_nearly_equal():
     assert deal([]) == [] and sorted(deal([4096, 4096, 1])) == [[0], [1], [2]]
 
 
+def test_merging_partitions_takes_no_step_per_sequence():
+    sizes = np.random.default_rng(2).integers(1, 4096, 500).tolist()
+
+    def steps(ways: int) -> int:
+        def count(frame, event, arg):
+            nonlocal taken
+            frame.f_trace_opcodes = True
+            taken += event == "opcode"
+            return count
+
+        taken, before = 0, sys.gettrace()
+        sys.settrace(count)
+        try:
+            difference(sizes, ways)
+        finally:
+            sys.settrace(before)
+        return taken
+
+    assert steps(250) < 1.5 * steps(25)
+
+
 def test_secrets_are_told_from_checksums(spark):
     token = "7f3a91c04be2d85566f0a1b2c3d4e5f60718293a"  # made up for the test
     docs = table(spark, {1: f'the token = "{token}" and', 2: f"fixed in commit {token} by", 3: None, 4: "",
