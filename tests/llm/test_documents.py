@@ -122,6 +122,23 @@ def test_only_lines_that_few_edits_may_link_are_paired_in_a_crowded_block(spark,
     assert 0 < paired[0].count() < 80 * 79 / 2 / 2
 
 
+def test_lines_of_a_block_are_paired_at_once_if_few_edits_may_link_them(spark):
+    # Made up: twelve lines and a much longer one, all with one SimHash.
+    signed = spark.createDataFrame([(i, 1, 8 if i < 12 else 40, *[0] * 5) for i in range(13)],
+                                   "line long, times long, n int, odd long, sim0 long, sim1 long, sim2 long, sim3 long")
+    near = line_dedup._near(signed)
+    assert not near.where("crowded").count()
+    found = {(r.a, r.b) for r in line_dedup._pairs(near, signed).collect()}
+    assert found == {(a, b) for b in range(12) for a in range(b)}
+
+
+def test_changed_copies_of_lines_in_a_document_that_comes_twice_are_found(spark):
+    line = " ".join(words(1, 30))
+    one = table(spark, {1: line})
+    found = drop_repeated_lines(one.union(one).union(table(spark, {2: f"{line} again"}))).collect()
+    assert sorted((r.doc_id, r.removed_lines) for r in found) == [(1, 0), (1, 0), (2, 1)]
+
+
 def edits(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
